@@ -15,7 +15,10 @@ from tillroll.functions.records import key_text
 
 REASON = "_reason"
 DEDUP_KEY = "_dedup_key"
-_ALIVE = F.col(REASON).isNull()
+
+
+def _alive() -> Column:
+    return F.col(REASON).isNull()
 
 
 def start(df: DataFrame) -> DataFrame:
@@ -25,7 +28,7 @@ def start(df: DataFrame) -> DataFrame:
 
 def reject_when(df: DataFrame, fails: Column, reason: str) -> DataFrame:
     """Reject still-accepted rows for which ``fails`` is true (NULL counts as false)."""
-    hit = _ALIVE & F.coalesce(fails, F.lit(False))
+    hit = _alive() & F.coalesce(fails, F.lit(False))
     return df.withColumn(REASON, F.when(hit, F.lit(reason)).otherwise(F.col(REASON)))
 
 
@@ -60,13 +63,13 @@ def dedup(
     order += [F.col("source_file"), -F.col("source_row_number")]
     sort_key = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order)], F.col(row_id).alias("id"))
     winners = (
-        df.filter(_ALIVE)
+        df.filter(_alive())
         .groupBy(*keys)
         .agg(F.min(sort_key)["id"].alias("_winner_id"))
         .select("_winner_id")
     )
     marked = df.join(winners, df[row_id] == winners["_winner_id"], "left")
-    lost = _ALIVE & F.col("_winner_id").isNull()
+    lost = _alive() & F.col("_winner_id").isNull()
     return (
         marked.withColumn(DEDUP_KEY, F.when(lost, key_text([F.col(k) for k in keys])).otherwise(F.col(DEDUP_KEY)))
         .withColumn(REASON, F.when(lost, F.lit(f"duplicate_{label}")).otherwise(F.col(REASON)))
@@ -105,8 +108,8 @@ def check_reference(
 
 
 def accepted(df: DataFrame) -> DataFrame:
-    return df.filter(_ALIVE)
+    return df.filter(_alive())
 
 
 def rejected(df: DataFrame) -> DataFrame:
-    return df.filter(~_ALIVE)
+    return df.filter(~_alive())

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.calendar import calendar_gaps
 from tillroll.operators.state import latest_state
+from tillroll.plans import gold as G
 from tillroll.plans import silver as S
 from tillroll.session import prepare_session, store_root
 from tillroll.sources import bronze as B
@@ -48,6 +49,7 @@ class Warehouse:
         run_id: str = DEFAULT_RUN_ID,
         clock: dt.datetime | None = None,
         root: str | None = None,
+        bronze_dir: str | None = None,
     ):
         self.spark = prepare_session(spark)
         self.raw_dir = raw_dir.rstrip("/")
@@ -55,6 +57,7 @@ class Warehouse:
         now = clock or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
         self.clock = now if now.tzinfo else now.replace(tzinfo=dt.timezone.utc)
         self.root = root or f"{store_root(spark, raw_dir)}/{run_id}"
+        self._bronze_dir = bronze_dir or f"{self.root}/bronze"
         self._tables: dict[str, DataFrame] = {}
 
     @classmethod
@@ -84,7 +87,7 @@ class Warehouse:
 
     # -- Bronze ----------------------------------------------------------
     def bronze_path(self) -> str:
-        return f"{self.root}/bronze"
+        return self._bronze_dir
 
     def bronze(self) -> DataFrame:
         """Bronze over every landed record (incremental append into this store)."""
@@ -152,6 +155,40 @@ class Warehouse:
             return self.rejected_records()
         raise KeyError(table_name)
 
+    # -- Gold ------------------------------------------------------------
+    def order_facts(self) -> DataFrame:
+        """Exact, unrounded order measures behind order_360 (internal)."""
+        return self.stored("gold/order_facts", lambda: G.order_facts(self.silver_table))
+
+    def order_line_allocation(self) -> DataFrame:
+        return self.stored(
+            "gold/order_line_allocation", lambda: G.order_line_allocation(self.silver_table, self.order_facts())
+        )
+
+    def data_freshness(self) -> DataFrame:
+        return self.stored("gold/data_freshness", lambda: G.data_freshness(self.silver_table))
+
+    def mart(self, name: str) -> DataFrame:
+        """A built mart, in its published column types, stamped with this run id."""
+        builders = {
+            "order_360": lambda: G.order_360(self.order_facts(), self.run_id),
+            "customer_daily": lambda: G.customer_daily(self.silver_table, self.order_facts(), self.run_id),
+            "product_daily": lambda: G.product_daily(
+                self.silver_table, self.order_facts(), self.order_line_allocation(), self.run_id
+            ),
+            "channel_campaign_daily": lambda: G.channel_campaign_daily(
+                self.silver_table, self.order_facts(), self.run_id
+            ),
+            "executive_kpis_daily": lambda: G.executive_kpis_daily(
+                self.order_facts(),
+                self.mart("customer_daily"),
+                self.mart("product_daily"),
+                self.data_freshness(),
+                self.run_id,
+            ),
+        }
+        return self.stored(f"gold/{name}", builders[name])
+
 
 SILVER_TABLES = [f"silver_{e}" for e in S.BUILD_ORDER] + list(STATE_TABLES) + [
     "missing_inventory",
