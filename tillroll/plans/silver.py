@@ -585,7 +585,21 @@ def classify(
     ``parent_keys(entity)`` returns a one-column DataFrame of that parent's
     accepted keys.
     """
-    df = cleaning.start(typed_rows(source_rows, entity))
+    return classify_typed(typed_rows(source_rows, entity), entity, parent_keys)
+
+
+def classify_typed(
+    typed: DataFrame,
+    entity: Entity,
+    parent_keys: Callable[[str], DataFrame],
+) -> DataFrame:
+    """``classify`` on rows already typed by ``typed_rows``.
+
+    Dedup compares all rows of a key, so ``typed`` must hold every row of each
+    key it holds; then classifying a subset of keys gives the same result for
+    those keys as classifying the whole table.
+    """
+    df = cleaning.start(typed)
     for step in entity.steps:
         if isinstance(step, Dedup):
             df = cleaning.dedup(df, step.keys, step.label, step.time_col)
@@ -598,6 +612,11 @@ def classify(
     return df
 
 
+def dedup_keys(entity: Entity) -> list[str]:
+    """Columns of the entity's dedup key."""
+    return next(s.keys for s in entity.steps if isinstance(s, Dedup))
+
+
 def accepted_table(classified: DataFrame, entity: Entity) -> DataFrame:
     """The Silver table: accepted rows in contract columns, with the current flag."""
     rows = cleaning.accepted(classified)
