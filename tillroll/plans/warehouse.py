@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import threading
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ class Warehouse:
     """Layers over the landing tables in ``raw_dir``, built lazily and written once."""
 
     _open: dict[tuple, Warehouse] = {}
-    _lock = threading.Lock()
+    _open_guard = threading.Lock()
 
     def __init__(
         self,
@@ -59,12 +60,14 @@ class Warehouse:
         self.root = root or f"{store_root(spark, raw_dir)}/{run_id}"
         self._bronze_dir = bronze_dir or f"{self.root}/bronze"
         self._tables: dict[str, DataFrame] = {}
+        self._locks: dict[str, threading.Lock] = {}
+        self._locks_guard = threading.Lock()
 
     @classmethod
     def open(cls, spark: SparkSession, raw_dir: str, run_id: str = DEFAULT_RUN_ID) -> Warehouse:
         """The warehouse of this application for ``raw_dir`` and ``run_id``, built on first use."""
         key = (spark.sparkContext.applicationId, raw_dir.rstrip("/"), run_id)
-        with cls._lock:
+        with cls._open_guard:
             if key not in cls._open:
                 cls._open[key] = cls(spark, raw_dir, run_id)
             prepare_session(spark)
@@ -72,16 +75,36 @@ class Warehouse:
 
     # -- materialisation -------------------------------------------------
     def stored(self, name: str, build: Callable[[], DataFrame], partition_by: str | None = None) -> DataFrame:
-        """Write ``build()`` to the store once and return the written table."""
-        if name not in self._tables:
-            path = f"{self.root}/{name}"
-            writer = build().write.mode("overwrite")
-            if partition_by:
-                writer = writer.partitionBy(partition_by)
-            writer.parquet(path)
-            self._tables[name] = self.spark.read.parquet(path)
+        """Write ``build()`` to the store once and return the written table.
+
+        Safe to call from several threads: a table being written by one thread
+        is waited for, not written twice.
+        """
+        with self._lock(name):
+            if name not in self._tables:
+                path = f"{self.root}/{name}"
+                writer = build().write.mode("overwrite")
+                if partition_by:
+                    writer = writer.partitionBy(partition_by)
+                writer.parquet(path)
+                self._tables[name] = self.spark.read.parquet(path)
         return self._tables[name]
 
+    @staticmethod
+    def in_parallel(steps: list[Callable[[], object]]) -> None:
+        """Run independent build steps concurrently; Spark schedules their jobs side by side."""
+        if len(steps) <= 1:
+            for step in steps:
+                step()
+            return
+        with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+            for future in [pool.submit(step) for step in steps]:
+                future.result()
+
+    def prefetch(self, *table_names: str) -> None:
+        """Materialise several Silver tables concurrently."""
+        self.in_parallel([lambda n=n: self.silver_table(n) for n in table_names])
+
     def clock_lit(self) -> Column:
         return F.lit(self.clock).cast("timestamp")
 
@@ -89,11 +112,17 @@ class Warehouse:
     def bronze_path(self) -> str:
         return self._bronze_dir
 
+    def _lock(self, name: str) -> threading.Lock:
+        with self._locks_guard:
+            return self._locks.setdefault(name, threading.Lock())
+
     def bronze(self) -> DataFrame:
         """Bronze over every landed record (incremental append into this store)."""
-        if "bronze" not in self._tables:
-            B.append_bronze(self.spark, read_all_records(self.spark, self.raw_dir), self.bronze_path(), self.run_id)
-            self._tables["bronze"] = self.spark.read.parquet(self.bronze_path())
+        with self._lock("bronze"):
+            if "bronze" not in self._tables:
+                landed = read_all_records(self.spark, self.raw_dir)
+                B.append_bronze(self.spark, landed, self.bronze_path(), self.run_id)
+                self._tables["bronze"] = self.spark.read.parquet(self.bronze_path())
         return self._tables["bronze"]
 
     def source_rows(self, entity: str) -> DataFrame:
@@ -101,11 +130,25 @@ class Warehouse:
         return self.bronze().filter(F.col(B.PARTITION_COLUMN) == SOURCE_BY_ENTITY[entity].name)
 
     # -- Silver ----------------------------------------------------------
+    def typed(self, entity: str) -> DataFrame:
+        """The source's Bronze rows with fields read from JSON and typed, written once.
+
+        JSON parsing is the dominant cost of Silver; the rules read this narrow
+        table (twice: rows and dedup winners) instead of parsing twice.
+        """
+        spec = S.ENTITIES[entity]
+        return self.stored(f"typed/{entity}", lambda: S.typed_rows(self.source_rows(entity), spec))
+
     def classified(self, entity: str) -> DataFrame:
         spec = S.ENTITIES[entity]
+        if f"classified/{entity}" not in self._tables:
+            self.bronze()
+            self.in_parallel(
+                [lambda: self.typed(entity)] + [lambda p=p: self.classified(p) for p in sorted(set(spec.parents))]
+            )
         return self.stored(
             f"classified/{entity}",
-            lambda: S.classify(self.source_rows(entity), spec, self.parent_keys),
+            lambda: S.classify_typed(self.typed(entity), spec, self.parent_keys),
         )
 
     def parent_keys(self, parent: str) -> DataFrame:
@@ -123,6 +166,7 @@ class Warehouse:
         """The reject ledger over all 19 sources."""
 
         def build() -> DataFrame:
+            self.in_parallel([lambda e=e: self.classified(e) for e in S.BUILD_ORDER])
             parts = [self.rejects(e) for e in S.BUILD_ORDER]
             out = parts[0]
             for part in parts[1:]:
@@ -158,7 +202,19 @@ class Warehouse:
     # -- Gold ------------------------------------------------------------
     def order_facts(self) -> DataFrame:
         """Exact, unrounded order measures behind order_360 (internal)."""
-        return self.stored("gold/order_facts", lambda: G.order_facts(self.silver_table))
+
+        def build() -> DataFrame:
+            self.prefetch(
+                "silver_orders",
+                "silver_order_items",
+                "silver_order_promotions",
+                "payment_state",
+                "refund_state",
+                "return_state",
+            )
+            return G.order_facts(self.silver_table)
+
+        return self.stored("gold/order_facts", build)
 
     def order_line_allocation(self) -> DataFrame:
         return self.stored(
@@ -166,28 +222,49 @@ class Warehouse:
         )
 
     def data_freshness(self) -> DataFrame:
-        return self.stored("gold/data_freshness", lambda: G.data_freshness(self.silver_table))
+        def build() -> DataFrame:
+            self.prefetch("silver_orders", *[f"silver_{log}" for log in S.EVENT_LOGS])
+            return G.data_freshness(self.silver_table)
+
+        return self.stored("gold/data_freshness", build)
 
     def mart(self, name: str) -> DataFrame:
         """A built mart, in its published column types, stamped with this run id."""
-        builders = {
-            "order_360": lambda: G.order_360(self.order_facts(), self.run_id),
-            "customer_daily": lambda: G.customer_daily(self.silver_table, self.order_facts(), self.run_id),
-            "product_daily": lambda: G.product_daily(
-                self.silver_table, self.order_facts(), self.order_line_allocation(), self.run_id
-            ),
-            "channel_campaign_daily": lambda: G.channel_campaign_daily(
-                self.silver_table, self.order_facts(), self.run_id
-            ),
-            "executive_kpis_daily": lambda: G.executive_kpis_daily(
-                self.order_facts(),
-                self.mart("customer_daily"),
-                self.mart("product_daily"),
-                self.data_freshness(),
-                self.run_id,
-            ),
-        }
-        return self.stored(f"gold/{name}", builders[name])
+        return self.stored(f"gold/{name}", lambda: self._build_mart(name))
+
+    def _build_mart(self, name: str) -> DataFrame:
+        facts = self.order_facts()
+        if name == "order_360":
+            return G.order_360(facts, self.run_id)
+        if name == "customer_daily":
+            self.prefetch("refund_state", "return_state", "silver_support_events")
+            return G.customer_daily(self.silver_table, facts, self.run_id)
+        if name == "product_daily":
+            self.in_parallel(
+                [
+                    self.order_line_allocation,
+                    lambda: self.prefetch(
+                        "silver_order_promotions", "silver_inventory_snapshots", "silver_product_categories"
+                    ),
+                ]
+            )
+            return G.product_daily(self.silver_table, facts, self.order_line_allocation(), self.run_id)
+        if name == "channel_campaign_daily":
+            self.prefetch("silver_campaign_spend", "silver_web_events")
+            return G.channel_campaign_daily(self.silver_table, facts, self.run_id)
+        if name == "executive_kpis_daily":
+            self.in_parallel(
+                [lambda: self.mart("customer_daily"), lambda: self.mart("product_daily"), self.data_freshness]
+            )
+            return G.executive_kpis_daily(
+                facts, self.mart("customer_daily"), self.mart("product_daily"), self.data_freshness(), self.run_id
+            )
+        raise KeyError(name)
+
+    def build_all(self) -> None:
+        """Materialise every Silver table and mart, independent ones concurrently."""
+        self.in_parallel([lambda n=n: self.silver_table(n) for n in SILVER_TABLES])
+        self.in_parallel([lambda m=m: self.mart(m) for m in G.MARTS] + [self.order_line_allocation])
 
 
 SILVER_TABLES = [f"silver_{e}" for e in S.BUILD_ORDER] + list(STATE_TABLES) + [

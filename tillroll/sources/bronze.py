@@ -38,31 +38,30 @@ def bronze_records(landed: DataFrame, run_id: str) -> DataFrame:
     """Distinct raw records of landed rows, stamped with ``run_id``.
 
     ``landed`` has source_file, source_row_number, landed_at_utc and record.
-    Copies of a record (same file, position and JSON value) collapse into one row
-    whose ingested_at_utc is the earliest landing; the aggregation combines
-    copies map-side, so a heavily repeated record does not load one task.
+    Copies of a record (same file, position and JSON value) collapse into one
+    row whose ingested_at_utc is the earliest landing. The payload kept is the
+    canonical JSON text (keys sorted, no spacing), so every copy carries the
+    same text and the grouping is a plain hash aggregation that Spark combines
+    map-side: a heavily repeated record does not load one task.
     """
     keyed = landed.select(
         "source_file",
         "source_row_number",
         "landed_at_utc",
-        "record",
-        record_checksum(canonical_json(F.col("record"))).alias("record_checksum"),
+        canonical_json(F.col("record")).alias("raw_payload"),
     )
-    distinct = keyed.groupBy(*ROW_IDENTITY).agg(
-        F.min("landed_at_utc").alias("ingested_at_utc"),
-        F.min_by("record", F.struct("landed_at_utc", "record")).alias("raw_payload"),
+    distinct = keyed.groupBy("source_file", "source_row_number", "raw_payload").agg(
+        F.min("landed_at_utc").alias("ingested_at_utc")
     )
+    checksum = record_checksum(F.col("raw_payload"))
     return distinct.select(
-        raw_record_id(F.col("source_file"), F.col("source_row_number"), F.col("record_checksum")).alias(
-            "raw_record_id"
-        ),
+        raw_record_id(F.col("source_file"), F.col("source_row_number"), checksum).alias("raw_record_id"),
         F.lit(run_id).alias("pipeline_run_id"),
         "ingested_at_utc",
         "source_file",
         "source_row_number",
         source_record_id(F.col("raw_payload")).alias("source_record_id"),
-        "record_checksum",
+        checksum.alias("record_checksum"),
         "raw_payload",
         source_name(F.col("source_file")).alias(PARTITION_COLUMN),
     )
