@@ -1,0 +1,48 @@
+"""Reading delivered JSON and CSV files into landed records (files made up for the test)."""
+
+from __future__ import annotations
+
+import json
+import os
+
+import pytest
+
+from tillroll.sources.raw_files import read_csv_records, read_json_records
+
+
+def _write(folder, name, data: bytes) -> str:
+    path = os.path.join(folder, name)
+    with open(path, "wb") as fh:
+        fh.write(data)
+    return path
+
+
+def test_json_array_object_and_positions(spark, scratch):
+    _write(scratch, "orders.json", b'[{"order_id": "O1"}, {"order_id": "O2", "n": 2.5}]')
+    _write(scratch, "stores.json", b'  {"store_id": "S1"}\n')
+    rows = read_json_records(spark, os.path.join(scratch, "*.json")).collect()
+    got = {(os.path.basename(r.source_file), r.source_row_number): json.loads(r.record) for r in rows}
+    assert got == {
+        ("orders.json", 1): {"order_id": "O1"},
+        ("orders.json", 2): {"order_id": "O2", "n": 2.5},
+        ("stores.json", 1): {"store_id": "S1"},
+    }
+    assert all(r.landed_at_utc is not None for r in rows)
+
+
+def test_json_scalar_file_fails(spark, scratch):
+    _write(scratch, "bad.json", b"42")
+    with pytest.raises(Exception):
+        read_json_records(spark, os.path.join(scratch, "bad.json")).collect()
+
+
+def test_csv_blank_short_quoted_and_bom(spark, scratch):
+    data = '\ufeffspend_date,campaign_id,channel,spend_amount\n2026-07-01,,web,10.5\n2026-07-02,"C, 1",WEB\n"2026-07-03","a ""b""",tv,\n'
+    _write(scratch, "campaign_spend.csv", data.encode("utf-8"))
+    rows = read_csv_records(spark, os.path.join(scratch, "campaign_spend.csv")).orderBy("source_row_number").collect()
+    got = [(r.source_row_number, json.loads(r.record)) for r in rows]
+    assert got == [
+        (1, {"spend_date": "2026-07-01", "campaign_id": "", "channel": "web", "spend_amount": "10.5"}),
+        (2, {"spend_date": "2026-07-02", "campaign_id": "C, 1", "channel": "WEB", "spend_amount": None}),
+        (3, {"spend_date": "2026-07-03", "campaign_id": 'a "b"', "channel": "tv", "spend_amount": ""}),
+    ]

@@ -1,0 +1,75 @@
+"""Read delivered JSON and CSV files into landed records.
+
+Output rows have the landing shape: source_file, source_row_number (from 1),
+landed_at_utc (the file's modification time) and record (JSON object text).
+
+* JSON: a file holding a top-level array gives one record per element; a file
+  holding one object gives that record; any other top-level value fails.
+  A JSON array cannot be split between tasks, so each file is read whole by
+  one task: deliveries should be many moderate files, not one huge array.
+* CSV: the first line is the header (a UTF-8 byte-order mark is dropped); each
+  later line is one record of the header names to the text values. A blank
+  field is '' and fields missing from a short line are NULL, so lines are split
+  here rather than by the CSV reader, which turns blanks into NULL. Positions
+  come from each file's line order (one task per file for the numbering).
+  Quoted fields may contain commas and doubled quotes, not line breaks.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+# A comma outside double quotes: followed by an even number of quotes to the end.
+_FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+
+
+def read_json_records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    files = spark.read.option("wholetext", "true").text(paths).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("landed_at_utc"),
+        F.trim(F.col("value")).alias("text"),
+    )
+    shaped = F.when(F.col("text").startswith("["), F.col("text")).when(
+        F.col("text").startswith("{"), F.concat(F.lit("["), F.col("text"), F.lit("]"))
+    )
+    checked = F.coalesce(shaped, F.raise_error(F.concat(F.lit("not a JSON array or object: "), F.col("source_file"))))
+    items = files.select(
+        "source_file", "landed_at_utc", F.posexplode(F.from_json(checked, "array<string>")).alias("pos", "record")
+    )
+    return items.select(
+        "source_file",
+        (F.col("pos") + 1).cast("bigint").alias("source_row_number"),
+        "landed_at_utc",
+        "record",
+    )
+
+
+def _unquote(field):
+    inner = F.regexp_extract(field, r'^\s*"(.*)"\s*$', 1)
+    quoted = field.rlike(r'^\s*".*"\s*$')
+    return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
+
+
+def read_csv_records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    lines = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("landed_at_utc"),
+        F.regexp_replace(F.col("value"), "^\ufeff", "").alias("line"),
+        F.monotonically_increasing_id().alias("_seq"),
+    )
+    numbered = lines.withColumn(
+        "_line_no", F.row_number().over(Window.partitionBy("source_file").orderBy("_seq"))
+    ).withColumn("_fields", F.transform(F.split(F.col("line"), _FIELD_SEPARATOR, -1), _unquote))
+    headers = numbered.filter(F.col("_line_no") == 1).select("source_file", F.col("_fields").alias("_header"))
+    rows = numbered.filter((F.col("_line_no") > 1) & (F.length("line") > 0)).join(headers, "source_file")
+    values = F.transform(
+        F.col("_header"), lambda _, i: F.when(i < F.size("_fields"), F.element_at("_fields", i + 1))
+    )
+    record = F.to_json(F.map_from_arrays(F.col("_header"), values), {"ignoreNullFields": "false"})
+    return rows.select(
+        "source_file",
+        (F.col("_line_no") - 1).cast("bigint").alias("source_row_number"),
+        "landed_at_utc",
+        record.alias("record"),
+    )
