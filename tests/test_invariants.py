@@ -102,3 +102,13 @@ def test_failed_gate_keeps_published_version(spark, scratch):
         pub.publish("gold", {"t": spark.createDataFrame([(2,)], "x int")}, "run-2")
     assert pub.current("gold") == v1
     assert [r.x for r in pub.table("gold", "t").collect()] == [1]
+
+
+def test_run_id_falls_back_to_most_frequent_silver_run(spark, scratch):
+    from tillroll.plans.refresh import resolve_run_id
+
+    pub = Publisher(spark, scratch)
+    orders = spark.createDataFrame([("O1", "r1"), ("O2", "r2"), ("O3", "r2")], "order_id string, pipeline_run_id string")
+    pub.publish("silver", {"silver_orders": orders}, "r2")
+    assert resolve_run_id(pub, None) == "r2"
+    assert resolve_run_id(pub, "given") == "given"

@@ -115,6 +115,21 @@ def gold_gate(wh: Warehouse) -> DataFrame:
     return Q.gold_quality_gate(build_marts(wh), wh.silver_table("silver_orders"))
 
 
+def resolve_run_id(publisher: Publisher, run_id: str | None) -> str:
+    """The given run id, or else the most frequent run id among published Silver orders.
+
+    The fallback is one grouped aggregate over the stamped column; only the
+    single winning value reaches the driver.
+    """
+    if run_id:
+        return run_id
+    orders = publisher.table("silver", "silver_orders")
+    if orders is None:
+        raise RuntimeError("no run id given and no published Silver to take one from")
+    row = orders.agg(F.mode("pipeline_run_id", deterministic=True).alias("run_id")).first()
+    return row["run_id"]
+
+
 def gold_refresh(wh: Warehouse, publisher: Publisher) -> DataFrame:
     """Build the marts from published Silver, gate them, then publish all five together."""
     if publisher.current("silver") is None:
