@@ -112,3 +112,19 @@ def test_run_id_falls_back_to_most_frequent_silver_run(spark, scratch):
     pub.publish("silver", {"silver_orders": orders}, "r2")
     assert resolve_run_id(pub, None) == "r2"
     assert resolve_run_id(pub, "given") == "given"
+
+
+def test_rerun_metrics_replace_only_that_run(spark, scratch):
+    from tillroll.plans.refresh import current_run_metrics
+
+    def write(run, value, write_id):
+        spark.createDataFrame(
+            [(run, "silver_orders", value, dt.datetime(2026, 7, 1), write_id)],
+            "pipeline_run_id string, metric_name string, metric_value bigint, recorded_at_utc timestamp, write_id string",
+        ).write.mode("append").partitionBy("pipeline_run_id").parquet(f"{scratch}/m")
+
+    write("a", 1, "w1")
+    write("b", 2, "w2")
+    write("a", 3, "w3")
+    got = {(r.pipeline_run_id, r.metric_value) for r in current_run_metrics(spark, f"{scratch}/m").collect()}
+    assert got == {("a", 3), ("b", 2)}

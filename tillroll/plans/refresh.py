@@ -142,18 +142,26 @@ def gold_refresh(wh: Warehouse, publisher: Publisher) -> DataFrame:
 
 
 def record_run_metrics(wh: Warehouse, publisher: Publisher) -> DataFrame:
-    """Write this run's six row counts, replacing only this run's earlier record."""
+    """Record this run's six row counts; a later record of the same run replaces it.
+
+    Metrics are stored partitioned by run id and only ever appended, each write
+    tagged with its own id; a run's current metrics are those of its latest
+    write, so rewriting a run supersedes its earlier rows and leaves other runs
+    untouched, without deleting anything.
+    """
     marts = {m: publisher.table("gold", m) for m in G.MARTS}
     metrics = Q.run_metrics(publisher.table("silver", "silver_orders"), marts, wh.run_id, wh.clock_lit())
     path = f"{publisher.root}/run_metrics"
-    (
-        metrics.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("pipeline_run_id")
-        .parquet(path)
-    )
-    stored = wh.spark.read.parquet(path)
-    return stored.filter(F.col("pipeline_run_id") == wh.run_id).select(
+    write_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    metrics.withColumn("write_id", F.lit(write_id)).write.mode("append").partitionBy("pipeline_run_id").parquet(path)
+    return current_run_metrics(wh.spark, path).filter(F.col("pipeline_run_id") == wh.run_id)
+
+
+def current_run_metrics(spark: SparkSession, path: str) -> DataFrame:
+    """Each run's metrics from its latest write."""
+    stored = spark.read.parquet(path)
+    latest = stored.groupBy("pipeline_run_id").agg(F.max("write_id").alias("write_id"))
+    return stored.join(latest, ["pipeline_run_id", "write_id"], "left_semi").select(
         "pipeline_run_id", "metric_name", "metric_value", "recorded_at_utc"
     )
 
@@ -165,8 +173,13 @@ def daily_refresh(spark: SparkSession, raw_dir: str, run_id: str) -> DataFrame:
     a rerun adds nothing. Any failed stage raises and later stages publish nothing.
     """
     publisher = Publisher.for_input(spark, raw_dir)
+    attempt = f"{spark.sparkContext.applicationId}-{uuid.uuid4().hex[:8]}"
     wh = Warehouse(
-        spark, raw_dir, run_id, root=f"{publisher.root}/runs/{run_id}", bronze_dir=f"{publisher.root}/bronze"
+        spark,
+        raw_dir,
+        run_id,
+        root=f"{publisher.root}/runs/{run_id}/{attempt}",
+        bronze_dir=f"{publisher.root}/bronze",
     )
     Q.raise_on_fail(
         check_source_files(read_all_records(spark, raw_dir)).withColumn(
