@@ -120,3 +120,23 @@ def test_calendar_gaps_against_brute_force(spark):
     days = [d + dt.timedelta(days=i) for i in range(4)]
     want = {(p, loc, day) for p, loc in {(s[0], s[1]) for s in seen} for day in days} - set(seen)
     assert got == want
+
+
+def test_as_of_picks_latest_valid_version(spark):
+    from tillroll.operators.asof import as_of
+
+    d = dt.datetime(2026, 6, 24)
+    versions = spark.createDataFrame(
+        [
+            ("P1", dt.datetime(2026, 6, 1), d, "home"),
+            ("P1", d, dt.datetime(2026, 6, 30), "garden"),  # both valid at d: latest start wins
+            ("P2", dt.datetime(2026, 6, 23, 12), dt.datetime(2026, 6, 30), "toys"),
+        ],
+        "product_id string, valid_from_utc timestamp, valid_to_utc timestamp, category_name string",
+    )
+    points = spark.createDataFrame(
+        [("P1", d), ("P1", dt.datetime(2026, 6, 2)), ("P2", dt.datetime(2026, 6, 23)), ("P3", d)],
+        "product_id string, at timestamp",
+    )
+    got = {(r.product_id, r.at): r.category_name for r in as_of(points, "product_id", "at", versions, ["category_name"]).collect()}
+    assert got == {("P1", d): "garden", ("P1", dt.datetime(2026, 6, 2)): "home"}

@@ -314,6 +314,14 @@ busiest_days = _catalog("busiest_days")
 last_refresh = _catalog("last_refresh")
 
 
+def revenue_by_segment(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders and net revenue per day by the customer segment valid at order time."""
+    wh = warehouse(spark, raw_dir)
+    return A.revenue_by_segment(
+        wh.silver_table("silver_orders"), wh.silver_table("silver_customer_profiles"), wh.mart("order_360")
+    )
+
+
 def answer_question(
     spark: SparkSession, raw_dir: str, question: str = "revenue_by_channel", max_rows: int = A.DEFAULT_MAX_ROWS
 ) -> DataFrame:

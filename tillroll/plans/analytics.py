@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import exact_rate
+from tillroll.operators.asof import as_of
 
 
 def _share(flag: Column) -> Column:
@@ -234,6 +235,23 @@ def last_refresh(kpis: DataFrame) -> DataFrame:
     return kpis.agg(F.max("data_freshness_utc").alias("last_refresh_utc"))
 
 
+def revenue_by_segment(orders: DataFrame, profiles: DataFrame, order_360: DataFrame) -> DataFrame:
+    """Orders and net revenue per order date and the customer segment valid when each order was placed.
+
+    The segment comes from the customer's profile version covering ordered_at_utc
+    (latest valid_from wins); orders with no covering version count under NULL.
+    """
+    points = orders.select("order_id", "customer_id", "ordered_at_utc")
+    segment = as_of(points, "customer_id", "ordered_at_utc", profiles, ["customer_segment"])
+    placed = points.join(segment, ["customer_id", "ordered_at_utc"], "left").select("order_id", "customer_segment")
+    return (
+        order_360.join(placed, "order_id", "left")
+        .groupBy("order_date", "customer_segment")
+        .agg(F.count(F.lit(1)).alias("orders"), _total("net_revenue").alias("net_revenue"))
+        .orderBy("order_date", F.asc_nulls_first("customer_segment"))
+    )
+
+
 # Named questions answerable by catalog lookup: name -> (mart, query).
 CATALOG = {
     "revenue_by_channel": ("order_360", revenue_by_channel),

@@ -695,4 +695,13 @@ FINAL_SELECTS = {
     "WHERE abs(o.net_revenue - coalesce(a.s, 0)) > 0.0001 ORDER BY abs(o.net_revenue - coalesce(a.s, 0)) DESC, o.order_id",
 }
 
+FINAL_SELECTS["revenue_by_segment"] = (
+    "SELECT o.order_date, s.customer_segment, count(*) AS orders, CAST(sum(o.net_revenue) AS DECIMAL(20,2)) AS net_revenue "
+    "FROM order_360 o JOIN silver_orders so ON so.order_id = o.order_id LEFT JOIN LATERAL ("
+    "SELECT customer_segment FROM silver_customer_profiles p WHERE p.customer_id = so.customer_id "
+    "AND p.valid_from_utc <= so.ordered_at_utc AND so.ordered_at_utc <= p.valid_to_utc "
+    "ORDER BY p.valid_from_utc DESC LIMIT 1) s ON true "
+    "GROUP BY 1, 2 ORDER BY o.order_date, s.customer_segment NULLS FIRST"
+)
+
 DUCKDB_SQL = {name: f"{LAYERS_SQL}\n{select}" for name, select in FINAL_SELECTS.items()}

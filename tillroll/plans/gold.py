@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import clamp, exact_rate, money
 from tillroll.functions.parse import utc_date
+from tillroll.operators.asof import as_of
 from tillroll.operators.state import latest_by
 
 SilverLookup = Callable[[str], DataFrame]
@@ -390,25 +391,12 @@ def product_daily(silver: SilverLookup, facts: DataFrame, allocation: DataFrame,
 
 
 def active_category(versions: DataFrame, days: DataFrame) -> DataFrame:
-    """Category name valid at 00:00 UTC of each (product_id, metric_date); latest valid_from wins.
-
-    An equi-join on product_id with the validity range as a residual filter;
-    a product has few versions, so the join stays small per key.
-    """
-    keys = days.select("product_id", "metric_date")
-    v = versions.select(
-        F.col("product_id").alias("_pid"), "valid_from_utc", "valid_to_utc", "category_name"
-    )
-    midnight = F.col("metric_date").cast("timestamp")
-    cond = (
-        (keys["product_id"] == v["_pid"])
-        & (v["valid_from_utc"] <= midnight)
-        & (midnight <= v["valid_to_utc"])
-    )
+    """Category name valid at 00:00 UTC of each (product_id, metric_date); latest valid_from wins."""
+    points = days.select("product_id", "metric_date", F.col("metric_date").cast("timestamp").alias("_midnight"))
+    found = as_of(points, "product_id", "_midnight", versions, ["category_name"])
     return (
-        keys.join(v, cond, "inner")
-        .groupBy("product_id", "metric_date")
-        .agg(F.max_by("category_name", "valid_from_utc").alias("active_category"))
+        points.join(found, ["product_id", "_midnight"], "inner")
+        .select("product_id", "metric_date", F.col("category_name").alias("active_category"))
     )
 
 
