@@ -24,7 +24,7 @@ SilverLookup = Callable[[str], DataFrame]
 # Best payment state of an order: captured beats authorised beats failed.
 PAYMENT_RANK = {"PAYMENT_CAPTURED": 3, "PAYMENT_AUTHORIZED": 2, "PAYMENT_FAILED": 1}
 
-# Published columns and types of each mart, in contract order.
+# Published columns and types of each mart, in published order.
 MART_COLUMNS = {
     "order_360": [
         ("order_id", "string"),

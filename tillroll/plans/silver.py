@@ -618,7 +618,7 @@ def dedup_keys(entity: Entity) -> list[str]:
 
 
 def accepted_table(classified: DataFrame, entity: Entity) -> DataFrame:
-    """The Silver table: accepted rows in contract columns, with the current flag."""
+    """The Silver table: accepted rows in its declared columns, with the current flag."""
     rows = cleaning.accepted(classified)
     if entity.current_by is not None:
         latest = rows.groupBy(entity.current_by).agg(F.max("valid_from_utc").alias("_latest_from"))

@@ -156,7 +156,7 @@ class Warehouse:
         return self.silver(parent).select(key)
 
     def silver(self, entity: str) -> DataFrame:
-        """Accepted rows of one Silver entity, in its contract columns."""
+        """Accepted rows of one Silver entity, in its declared columns."""
         return S.accepted_table(self.classified(entity), S.ENTITIES[entity])
 
     def rejects(self, entity: str) -> DataFrame:
