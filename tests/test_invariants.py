@@ -128,3 +128,32 @@ def test_rerun_metrics_replace_only_that_run(spark, scratch):
     write("a", 3, "w3")
     got = {(r.pipeline_run_id, r.metric_value) for r in current_run_metrics(spark, f"{scratch}/m").collect()}
     assert got == {("a", 3), ("b", 2)}
+
+
+def test_silver_gate_fails_on_a_repeated_order(spark, folder):
+    wh = jobs.warehouse(spark, folder)
+
+    def lookup(name):
+        df = wh.silver_table(name)
+        return df.unionByName(df.limit(1)) if name == "silver_orders" else df
+
+    report = {r.check_name: r.status for r in Q.silver_quality_gate(lookup, wh.bronze(), wh.rejected_records()).collect()}
+    assert report["Duplicate order_id"] == "FAIL"
+    assert report["Bronze to Silver reconciliation"] == "FAIL"
+    assert report["Invalid product FK"] == "PASS"
+    with pytest.raises(Q.GateFailed):
+        Q.raise_on_fail(Q.silver_quality_gate(lookup, wh.bronze(), wh.rejected_records()), "silver")
+
+
+def test_gold_gate_fails_on_null_or_broken_formula(spark, folder):
+    wh = jobs.warehouse(spark, folder)
+    marts = {m: wh.mart(m) for m in ["order_360", "customer_daily", "product_daily", "channel_campaign_daily", "executive_kpis_daily"]}
+    first = marts["order_360"].agg(F.min("order_id")).first()[0]
+    marts["order_360"] = marts["order_360"].withColumn(
+        "net_revenue", F.when(F.col("order_id") == first, F.col("net_revenue") + 1).otherwise(F.col("net_revenue"))
+    ).withColumn("order_status", F.when(F.col("order_id") == first, F.lit(None)).otherwise(F.col("order_status")))
+    report = {r.check_name: r.status for r in Q.gold_quality_gate(marts, wh.silver_table("silver_orders")).collect()}
+    assert report["order_360 net_revenue formula"] == "FAIL"
+    assert report["order_360 mandatory nulls"] == "FAIL"
+    assert report["executive net revenue reconciliation"] == "FAIL"
+    assert report["order_360 grain"] == "PASS"
