@@ -54,7 +54,7 @@ def orders_per_day(order_360: DataFrame) -> DataFrame:
 def order_value_by_channel(order_360: DataFrame) -> DataFrame:
     return (
         order_360.groupBy("sales_channel")
-        .agg(F.avg("net_revenue").cast("double").alias("average_order_value"))
+        .agg((F.sum("net_revenue").cast("double") / F.count(F.lit(1))).alias("average_order_value"))
         .orderBy(F.desc("average_order_value"), F.asc_nulls_first("sales_channel"))
     )
 

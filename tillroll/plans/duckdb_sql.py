@@ -704,4 +704,76 @@ FINAL_SELECTS["revenue_by_segment"] = (
     "GROUP BY 1, 2 ORDER BY o.order_date, s.customer_segment NULLS FIRST"
 )
 
+_LOGS = ["payment_events", "refund_events", "return_events", "support_events", "web_events"]
+FINAL_SELECTS["late_arrivals_by_day"] = (
+    " UNION ALL ".join(
+        f"SELECT 'silver_{log}' AS log, CAST(occurred_at_utc AS DATE) AS occurred_date, count(*) AS events, "
+        "count(*) FILTER (WHERE is_late_arriving) AS late_events, "
+        "count(*) FILTER (WHERE arrival_delay_seconds < 0) AS early_events, "
+        "max(arrival_delay_seconds) AS max_delay_seconds, "
+        f"count(*) FILTER (WHERE arrival_delay_seconds > 86400) AS over_one_day FROM silver_{log} GROUP BY 1, 2"
+        for log in _LOGS
+    )
+    + " ORDER BY log, occurred_date"
+)
+FINAL_SELECTS["repeat_rate"] = (
+    "SELECT metric_date, CAST(count(*) FILTER (WHERE repeat_customer_flag) AS DOUBLE) / count(*) "
+    "AS repeat_customer_rate FROM customer_daily GROUP BY 1 ORDER BY 1"
+)
+FINAL_SELECTS["refund_rate_by_channel"] = (
+    "SELECT sales_channel, CAST(count(*) FILTER (WHERE refunded_amount > 0) AS DOUBLE) / count(*) AS refund_rate "
+    "FROM order_360 GROUP BY 1 ORDER BY refund_rate DESC, sales_channel NULLS FIRST"
+)
+FINAL_SELECTS["order_value_by_channel"] = (
+    "SELECT sales_channel, CAST(sum(net_revenue) AS DOUBLE) / count(*) AS average_order_value "
+    "FROM order_360 GROUP BY 1 ORDER BY average_order_value DESC, sales_channel NULLS FIRST"
+)
+FINAL_SELECTS["channel_scorecard"] = (
+    "SELECT sales_channel, CAST(sum(net_revenue) AS DECIMAL(20,2)) AS net_revenue, "
+    "CAST(count(*) FILTER (WHERE refunded_amount > 0) AS DOUBLE) / count(*) AS refund_rate "
+    "FROM order_360 GROUP BY 1 ORDER BY net_revenue DESC, sales_channel NULLS FIRST"
+)
+FINAL_SELECTS["campaign_roas"] = (
+    "SELECT campaign_id, CAST(sum(net_revenue) AS DOUBLE) / CAST(sum(campaign_spend) AS DOUBLE) AS roas "
+    "FROM channel_campaign_daily GROUP BY 1 HAVING sum(campaign_spend) > 0 ORDER BY roas DESC, campaign_id"
+)
+FINAL_SELECTS["campaign_scorecard"] = (
+    "SELECT campaign_id, spend, net_revenue, "
+    "CASE WHEN spend > 0 THEN CAST(net_revenue AS DOUBLE) / CAST(spend AS DOUBLE) END AS roas FROM ("
+    "SELECT campaign_id, CAST(sum(campaign_spend) AS DECIMAL(20,2)) AS spend, "
+    "CAST(sum(net_revenue) AS DECIMAL(20,2)) AS net_revenue FROM channel_campaign_daily GROUP BY 1) "
+    "ORDER BY roas DESC NULLS LAST, campaign_id"
+)
+FINAL_SELECTS["inventory_completeness"] = (
+    "SELECT observed_snapshots, missing_snapshots, observed_snapshots + missing_snapshots AS expected_snapshots, "
+    "CASE WHEN observed_snapshots + missing_snapshots > 0 THEN "
+    + _from_scaled(
+        _half_up_div("CAST(observed_snapshots AS HUGEINT) * 10000", "CAST(observed_snapshots + missing_snapshots AS HUGEINT)"),
+        2,
+        "DECIMAL(5,2)",
+    )
+    + " END AS completeness_pct, 'INFO' AS status FROM ("
+    "SELECT (SELECT count(*) FROM silver_inventory_snapshots) AS observed_snapshots, "
+    "(SELECT count(*) FROM missing_inventory) AS missing_snapshots)"
+)
+
+
+def _conservation() -> str:
+    from tillroll.sources.landing import SOURCES
+
+    rows = " UNION ALL ".join(
+        f"SELECT '{s.entity}' AS source_entity, (SELECT count(*) FROM bronze WHERE source_name = '{s.name}') AS bronze_rows, "
+        f"(SELECT count(*) FROM silver_{s.entity}) AS accepted_rows, "
+        f"(SELECT count(*) FROM rejected_records WHERE source_entity = '{s.entity}') AS rejected_rows"
+        for s in SOURCES
+    )
+    return (
+        "SELECT source_entity, bronze_rows, accepted_rows, rejected_rows, "
+        "CASE WHEN bronze_rows = accepted_rows + rejected_rows THEN 'PASS' ELSE 'FAIL' END AS status "
+        f"FROM ({rows}) ORDER BY source_entity"
+    )
+
+
+FINAL_SELECTS["row_conservation"] = _conservation()
+
 DUCKDB_SQL = {name: f"{LAYERS_SQL}\n{select}" for name, select in FINAL_SELECTS.items()}
