@@ -776,4 +776,27 @@ def _conservation() -> str:
 
 FINAL_SELECTS["row_conservation"] = _conservation()
 
+_TOTALS = [
+    ("silver_orders", "count(*)", "silver_orders"),
+    ("gold_order_360", "count(*)", "order_360"),
+    ("order_360_total_gmv", "sum(gross_merchandise_value)", "order_360"),
+    ("product_daily_total_gross", "sum(gross_revenue)", "product_daily"),
+    ("order_360_total_net_revenue", "sum(net_revenue)", "order_360"),
+    ("product_daily_total_net_revenue", "sum(net_revenue)", "product_daily"),
+    ("executive_total_net_revenue", "sum(net_revenue)", "executive_kpis_daily"),
+    ("completed_refund_amount", "sum(amount) FILTER (WHERE current_status = 'REFUND_COMPLETED')", "refund_state"),
+    ("order_360_refunded_amount", "sum(refunded_amount)", "order_360"),
+]
+FINAL_SELECTS["gold_reconciliation"] = " UNION ALL ".join(
+    f"SELECT '{metric}' AS metric, CAST(round(coalesce(CAST({expr} AS DECIMAL(38,4)), 0), 2) AS DECIMAL(20,2)) AS value "
+    f"FROM {table}"
+    for metric, expr, table in _TOTALS
+)
+FINAL_SELECTS["product_revenue_reconciliation"] = (
+    "SELECT p, o, CAST(p - o AS DECIMAL(20,2)) AS difference, 'INFO' AS status FROM ("
+    "SELECT CAST(coalesce((SELECT sum(net_revenue) FROM product_daily), 0) AS DECIMAL(20,2)) AS p, "
+    "CAST(coalesce((SELECT sum(net_revenue) FROM order_360 o WHERE EXISTS "
+    "(SELECT 1 FROM silver_order_items i WHERE i.order_id = o.order_id)), 0) AS DECIMAL(20,2)) AS o)"
+)
+
 DUCKDB_SQL = {name: f"{LAYERS_SQL}\n{select}" for name, select in FINAL_SELECTS.items()}
