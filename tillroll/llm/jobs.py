@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import quality_cascade
+from tillroll.llm import jaccard_join, quality_cascade
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,3 +20,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select(
         "doc_id", *quality_cascade.MEASURES, failed.alias("base_failed"), F.col("rejected_by").isNull().alias("kept"), "rejected_by"
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Shingle count and near-duplicate group of every document."""
+    return jaccard_join.near_duplicates(_documents(spark, folder))
