@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.batches import add_columns, as_texts, text_slices
 from tillroll.llm.components import connected_components
 from tillroll.llm.shipping import ship_package
-from tillroll.llm.stored import store
+from tillroll.llm.stored import broadcast_if_small, store
 from tillroll.llm.words import shingle_sets
 
 _SIZES_FIT = "4 * least(m, n) >= 3 * greatest(m, n)"
@@ -98,8 +98,10 @@ def _overlaps(pairs: DataFrame) -> DataFrame:
 
 def _links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The similar ones among candidate ``pairs (a, b)`` of ids."""
-    with_one = pairs.join(docs.select(F.col("id").alias("a"), "text"), "a")
-    with_both = with_one.join(docs.select(F.col("id").alias("b"), F.col("text").alias("other")), "b")
+    ids = store(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "ids")
+    texts = store(docs.join(broadcast_if_small(ids), "id", "left_semi").distinct(), "texts")
+    with_one = pairs.join(texts.select(F.col("id").alias("a"), "text"), "a")
+    with_both = with_one.join(texts.select(F.col("id").alias("b"), F.col("text").alias("other")), "b")
     return store(_overlaps(with_both.select("a", "b", "text", "other")), "links")
 
 
@@ -145,15 +147,16 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     # Texts with equal sets act as one node from here on: the smallest id among them.
     filled = sets.where("id is not null and n > 0")
     nodes = filled.groupBy("n", "digest").agg(F.min("id").alias("node"))
-    same = filled.join(nodes, ["n", "digest"]).where("id <> node").select(F.col("id").alias("a"), F.col("node").alias("b"))
-    keys = filled.join(nodes.select("n", "digest", F.col("node").alias("id")), ["n", "digest", "id"], "left_semi")
-    postings = keys.select(F.col("id").alias("node"), "n", F.explode("keys").alias("h")).distinct()
+    copies = filled.select("id", "n", "digest").join(nodes, ["n", "digest"]).where("id <> node")
+    copies = store(copies.select("id", "digest", "node").distinct(), "copies")
+    first = filled.join(broadcast_if_small(copies), ["id", "digest"], "left_anti")
+    postings = first.select(F.col("id").alias("node"), "n", F.explode("keys").alias("h"))
     shared = postings.groupBy("h").count().where("count > 1").select("h")
     lists = store(postings.join(shared, "h"), "lists")
 
     texts = texts.where("id is not null")
     met = store(_meet_common_partners(lists), "pairs")
-    links = [_links(met, texts), store(same, "links")]
+    links = [_links(met, texts), copies.select(F.col("id").alias("a"), F.col("node").alias("b"))]
     groups = connected_components(reduce(DataFrame.union, links))
     apart = _meet_other_groups(lists, groups).join(met, ["a", "b"], "left_anti")
     links.append(_links(store(apart, "pairs"), texts))

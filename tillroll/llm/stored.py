@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.session import shared_dir
 
@@ -23,3 +24,14 @@ def store(df: DataFrame, what: str) -> DataFrame:
     path = new_folder(df.sparkSession, what)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+MOST_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(table: DataFrame, rows: int = MOST_BROADCAST_ROWS) -> DataFrame:
+    """A stored table of narrow rows, broadcast in joins if it has at most ``rows`` of them.
+
+    Beyond that the join shuffles both sides, with the same result.
+    """
+    return F.broadcast(table) if table.count() <= rows else table
