@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import jaccard_join, quality_cascade
+from tillroll.llm import decontamination, jaccard_join, quality_cascade, sentencepieces, site_boilerplate, token_counts
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures of every document and whether the rule cascade keeps it."""
     docs = _documents(spark, folder).select("doc_id", "text")
@@ -25,3 +32,30 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Shingle count and near-duplicate group of every document."""
     return jaccard_join.near_duplicates(_documents(spark, folder))
+
+
+def document_tokens(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 2048 tokens."""
+    docs = _documents(spark, folder).select("doc_id", "text")
+    return token_counts.count_tokens(docs, tokenizer_file or _tokenizer("word_bpe_49k.json")).drop("text")
+
+
+def document_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that its source repeats on many documents."""
+    docs = _documents(spark, folder).select("doc_id", "source", "text")
+    return site_boilerplate.drop_boilerplate(docs, "source", "text")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document that contains a benchmark item, with the item."""
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return decontamination.contaminated(_documents(spark, folder), benchmark).drop("text_hash")
+
+
+def document_pieces(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """SentencePiece ids of every document, and whether decoding them gives the text back."""
+    model = model_file or _tokenizer("piece_bpe_32k.model")
+    encoded = sentencepieces.encode_texts(_documents(spark, folder).select("doc_id", "text"), model)
+    decoded = sentencepieces.decode_ids(encoded, model)
+    same = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", same.alias("round_trip"))
