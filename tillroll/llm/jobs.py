@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, jaccard_join, quality_cascade, sentencepieces, site_boilerplate, token_counts
+from tillroll.llm import (
+    decontamination,
+    jaccard_join,
+    quality_cascade,
+    resharding,
+    sentencepieces,
+    site_boilerplate,
+    token_counts,
+    web_archive,
+)
+from tillroll.llm.stored import new_folder
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,3 +69,27 @@ def document_pieces(spark: SparkSession, folder: str, model_file: str | None = N
     decoded = sentencepieces.decode_ids(encoded, model)
     same = F.col("decoded") == F.coalesce("text", F.lit(""))
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", same.alias("round_trip"))
+
+
+def balanced_shards(spark: SparkSession, folder: str, shards: int = 8) -> DataFrame:
+    """Documents stored in one shard per group of sources, moved into ``shards`` shards of equal bytes."""
+    docs = _documents(spark, folder).select("doc_id", "source", "text")
+    by_source = F.pmod(F.crc32(F.coalesce("source", F.lit("")).cast("binary")), F.lit(shards))
+    stored = resharding.write_shards(docs, by_source, new_folder(spark, "shards-by-source"))
+    rows = resharding.reshard(stored, [1.0] * shards)
+    return rows.select(
+        "doc_id",
+        resharding.text_size("text").alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as its WARC record gives it back: size, digest, and the page that a revisit refers to."""
+    pages, archive = spark.read.parquet(f"{folder}/pages.parquet"), new_folder(spark, "archive")
+    records = web_archive.read_archive(web_archive.write_archive(pages, archive), archive)
+    return records.select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
