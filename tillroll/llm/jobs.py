@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.llm import (
     decontamination,
     jaccard_join,
+    language_model,
     quality_cascade,
     resharding,
     sentencepieces,
@@ -93,3 +94,11 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     pages, archive = spark.read.parquet(f"{folder}/pages.parquet"), new_folder(spark, "archive")
     records = web_archive.read_archive(web_archive.write_archive(pages, archive), archive)
     return records.select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-likelihood of every document; a tenth of them, by their id, is held out of training."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10 == 0
+    docs = _documents(spark, folder).select("doc_id", "text", held_out.alias("held_out"))
+    scored = language_model.score_texts(docs, ~F.col("held_out"))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -39,10 +39,12 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Words:
-    """The words of a run of texts: a hash each, and where each text's words begin."""
+    """The words of a run of texts: a hash each, their bytes' range, and where each text's words begin."""
 
     hashes: np.ndarray
     starts: np.ndarray  # one more than there are texts
+    begins: np.ndarray
+    ends: np.ndarray
 
     @property
     def counts(self) -> np.ndarray:
@@ -79,7 +81,7 @@ def read_words(texts: pa.Array, lower: bool) -> Words:
         a, b = word_from[k:stop] - base, word_to[k:stop] - base
         hashes[k:stop] = (sums[b] - sums[a]) * inverses[a] + (b - a).astype(np.uint64)
         k = stop
-    return Words(mix(hashes), np.searchsorted(word_from, offsets))
+    return Words(mix(hashes), np.searchsorted(word_from, offsets), word_from, word_to)
 
 
 def shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
