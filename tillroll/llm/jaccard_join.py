@@ -164,3 +164,18 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
 
     out = sets.select("id", "n").join(groups.withColumnRenamed("node", "id"), "id", "left")
     return out.select(F.col("id").alias(id), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
+
+
+def keep_one_of_each_group(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with one row of each group of near duplicates: the one with the smallest id.
+
+    Of repeated rows one stays. Rows without an id and texts without words are in
+    no group and stay. Columns are as they were.
+    """
+    groups = near_duplicates(docs, id, text)
+    gone = store(groups.where(F.col(id) != F.col("component_id")).select(F.col(id).alias("_id")).distinct(), "dropped")
+    kept = docs.join(broadcast_if_small(gone), F.col(id) == F.col("_id"), "left_anti")
+    twice = store(docs.groupBy(F.col(id).alias("_id")).count().where("count > 1 and _id is not null").select("_id"), "repeated")
+    repeated = broadcast_if_small(twice)
+    once = kept.join(repeated, F.col(id) == F.col("_id"), "left_anti")
+    return once.union(kept.join(repeated, F.col(id) == F.col("_id"), "left_semi").dropDuplicates([id, text]))

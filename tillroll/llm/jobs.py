@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
@@ -18,6 +18,7 @@ from tillroll.llm import (
     token_counts,
     web_archive,
 )
+from tillroll.llm import personal_data as personal_data_finder
 from tillroll.llm.stored import new_folder
 
 
@@ -102,3 +103,19 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     docs = _documents(spark, folder).select("doc_id", "text", held_out.alias("held_out"))
     scored = language_model.score_texts(docs, ~F.col("held_out"))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def _of_kind(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
+def documents_with_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by pattern, their digest, and all spans."""
+    found = personal_data_finder.find_personal_data(_documents(spark, folder).select("doc_id", "text"))
+    usual = F.filter("personal", lambda s: s["by_pattern"])
+    return found.select(
+        "doc_id",
+        *[_of_kind(usual, kind).alias(f"n_{kind}") for kind in personal_data_finder.KINDS],
+        F.sha2(personal_data_finder.written_spans(usual).cast("binary"), 256).alias("base_sha256"),
+        personal_data_finder.written_spans(F.col("personal")).alias("spans"),
+    )
