@@ -9,7 +9,8 @@ ones are probed:
 * Shingles are ordered with the frequent ones last. Similar sets always share
   one of the first ``n / 4 + 1`` of that order, so only these lists are built
   and merged (by the shuffle's sorted merge); the long lists rarely are.
-* Each candidate is then looked up in the remaining lists. Whether a text is in
+* A candidate must be in so many short lists that the long ones can still bring
+  it to T. Those left are looked up in the remaining lists. Whether a text is in
   the list of a shingle is answered by a binary search in the text's own sorted
   set, and the pair is kept when the count reaches T.
 
@@ -39,7 +40,7 @@ from tillroll.llm.words import shingle_sets
 _SIZES_FIT = "4 * least(m, n) >= 3 * greatest(m, n)"
 
 
-def frequent_shingles(docs: DataFrame, fraction: float = 0.04, at_least: int = 4, most: int = 100_000) -> np.ndarray:
+def frequent_shingles(docs: DataFrame, fraction: float = 0.06, at_least: int = 2, most: int = 500_000) -> np.ndarray:
     """Shingles seen often in a sample of ``docs (id, text)``, ascending.
 
     They only decide the order of shingles. Whatever the sample misses makes
@@ -54,7 +55,7 @@ def frequent_shingles(docs: DataFrame, fraction: float = 0.04, at_least: int = 4
 
     seen = docs.select("text").sample(fraction, seed=1).mapInArrow(run, "h long, k long")
     often = seen.groupBy("h").agg(F.sum("k").alias("k")).where(F.col("k") >= at_least).orderBy(F.desc("k"), "h").limit(most)
-    return np.sort(np.array([r.h for r in often.select("h").collect()], np.int64).view(np.uint64))
+    return np.sort(often.select("h").toArrow().column("h").to_numpy().view(np.uint64))
 
 
 def _with_sets(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -110,7 +111,9 @@ def _meet_common_partners(lists: DataFrame, tries: int = 3) -> DataFrame:
     firsts = [F.min(F.struct(F.xxhash64("node", F.lit(k)), "node", "n")).alias(f"c{k}") for k in range(tries)]
     leaders = lists.groupBy("h").agg(*firsts).select("h", F.explode(F.array_distinct(F.array(*[f"c{k}" for k in range(tries)]))).alias("c"))
     met = lists.join(leaders.select("h", F.col("c.node").alias("other"), F.col("c.n").alias("m")), "h")
-    return _candidates(met)
+    pairs = store(met.where("node <> other").where(_SIZES_FIT).select("node", "n", "other", "m").distinct(), "met")
+    theirs = lists.select("h", F.col("node").alias("other"), F.col("n").alias("m"))
+    return _in_enough_lists(pairs.join(lists, ["node", "n"]).join(theirs, ["h", "other", "m"]))
 
 
 def _meet_other_groups(lists: DataFrame, groups: DataFrame) -> DataFrame:
@@ -123,12 +126,18 @@ def _meet_other_groups(lists: DataFrame, groups: DataFrame) -> DataFrame:
     apart = present.join(present.select("h", F.col("g").alias("g2")), "h").where("g < g2")
     one = apart.join(named, ["h", "g"]).select("h", "g2", "node", "n")
     two = named.select("h", F.col("g").alias("g2"), F.col("node").alias("other"), F.col("n").alias("m"))
-    return _candidates(one.join(two, ["h", "g2"]))
+    return _in_enough_lists(one.join(two, ["h", "g2"]).where(_SIZES_FIT))
 
 
-def _candidates(met: DataFrame) -> DataFrame:
-    fits = met.where("node <> other").where(_SIZES_FIT)
-    return fits.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+def _in_enough_lists(together: DataFrame) -> DataFrame:
+    """Pairs that can still reach T, from one row for each short list that holds both.
+
+    Whatever else they share comes after the last short list of one of them, so
+    it is at most what that text has left.
+    """
+    sides = [F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"), F.least("m", "n").alias("m"), F.greatest("m", "n").alias("n")]
+    counted = together.select(*sides).groupBy("a", "b", "m", "n").count()
+    return counted.where("7 * (count + n - n div 4 - 1) >= 3 * (m + n)").select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
