@@ -69,7 +69,8 @@ def test_answer_catalog_question_and_select(spark, marts):
 
 
 @pytest.mark.parametrize(
-    "question", ["DROP TABLE order_360", "SELECT 1; DROP TABLE order_360", "INSERT INTO order_360 VALUES (1)"]
+    "question", ["DROP TABLE order_360", "SELECT 1; DROP TABLE order_360", "INSERT INTO order_360 VALUES (1)",
+                 "WITH a AS (SELECT 1) INSERT OVERWRITE DIRECTORY '/tmp/never-written' USING parquet SELECT * FROM a"]
 )
 def test_answer_refuses_anything_but_one_select(marts, question):
     with pytest.raises(ValueError):
@@ -81,3 +82,11 @@ def test_answer_row_cap_bounds(marts):
         A.answer_question(marts, "revenue_by_channel", max_rows=0)
     with pytest.raises(ValueError):
         A.answer_question(marts, "revenue_by_channel", max_rows=1001)
+
+
+def test_answer_reads_the_marts_only(spark, marts, scratch):
+    marts["order_360"].write.parquet(f"{scratch}/other")
+    with pytest.raises(ValueError):
+        A.answer_question(marts, f"SELECT * FROM parquet.`{scratch}/other`")
+    rows = A.answer_question(marts, "SELECT ';' AS mark, order_id FROM order_360 ORDER BY order_id DESC -- last first", 2).collect()
+    assert [tuple(r) for r in rows] == [(";", "O3"), (";", "O2")]

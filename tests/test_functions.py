@@ -26,8 +26,8 @@ def test_parse_number_accepts_json_numbers_and_text(spark):
 
 
 def test_parse_whole_number(spark):
-    got = _one(spark, ["2", "2.0", "1.5", "0", "-1", "two", None], parse.parse_whole_number)
-    assert got == [2, 2, None, 0, -1, None, None]
+    got = _one(spark, ["2", "2.0", "1.5", "0", "-1", "two", None, "1.0000001", "0.9999999", "2e0", "3." + "0" * 30 + "1"], parse.parse_whole_number)
+    assert got == [2, 2, None, 0, -1, None, None, None, None, 2, None]
 
 
 def test_parse_timestamp_forms(spark):

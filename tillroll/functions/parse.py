@@ -42,8 +42,10 @@ def parse_number(col: Column, type_name: str = MONEY) -> Column:
 
 def parse_whole_number(col: Column) -> Column:
     """A positive or negative whole number (2, '2', 2.0) as bigint, else NULL."""
-    exact = parse_number(col, "decimal(38,6)")
-    return F.when(exact == F.floor(exact), exact.try_cast("bigint"))
+    exact = parse_number(col, "decimal(38,18)")
+    # Digits beyond the decimal's places still make a fraction.
+    fraction = clean_text(col).rlike(r"^[^eE]*\.[0-9]*[1-9]")
+    return F.when((exact == F.floor(exact)) & ~fraction, exact.try_cast("bigint"))
 
 
 def parse_timestamp_utc(col: Column) -> Column:

@@ -9,6 +9,7 @@ written Silver tables and marts.
 
 from __future__ import annotations
 
+import datetime as dt
 import threading
 from collections.abc import Callable
 
@@ -16,13 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.plans import analytics as A
+from tillroll.plans import deliveries as D
 from tillroll.plans import gold as G
+from tillroll.plans import journeys as J
 from tillroll.plans import quality as Q
 from tillroll.plans import refresh as R
 from tillroll.plans.warehouse import DEFAULT_RUN_ID, SILVER_TABLES, Warehouse
 from tillroll.sources import bronze as B
+from tillroll.session import prepare_session, store_root
+from tillroll.sources import delivered_files
 from tillroll.sources.files import check_source_files as _check_source_files
-from tillroll.sources.landing import read_all_records
+from tillroll.sources.files import verify_manifest as _verify_manifest
+from tillroll.sources.landing import JSON_TABLES, read_all_records, read_landing
 
 _done: dict[tuple, DataFrame] = {}
 _lock = threading.Lock()
@@ -263,11 +269,9 @@ def table_row_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def published_gold_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Check the order mart that this session's own refresh published; fails if any check does."""
     gold_refresh(spark, raw_dir)
-    publisher = _publisher(spark, raw_dir)
-    return Q.published_gold_check(
-        publisher.table("gold", "order_360"), publisher.table("silver", "silver_orders"), DEFAULT_RUN_ID
-    )
+    return R.published_gold_check(_publisher(spark, raw_dir), DEFAULT_RUN_ID)
 
 
 def run_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -282,8 +286,8 @@ def run_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def daily_refresh(spark: SparkSession, raw_dir: str, run_id: str = "daily") -> DataFrame:
-    """The full scheduled run for ``run_id``; returns the run's metrics."""
-    return _once(spark, raw_dir, f"daily:{run_id}", lambda: R.daily_refresh(spark, raw_dir, run_id))
+    """The full scheduled run for ``run_id`` over everything landed by now; returns the run's metrics."""
+    return R.daily_refresh(spark, raw_dir, run_id)
 
 
 # -- Analytic questions ------------------------------------------------------
@@ -328,3 +332,74 @@ def answer_question(
     """Answer a catalog question or a SELECT over the five marts, at most ``max_rows`` rows."""
     wh = warehouse(spark, raw_dir)
     return A.answer_question(R.build_marts(wh), question, max_rows)
+
+
+def question_benchmark(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every catalog question answered in full, with its row count and a control total."""
+    return A.question_benchmark(R.build_marts(warehouse(spark, raw_dir)))
+
+
+# -- Customer journeys ---------------------------------------------------------
+def last_touch_attribution(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = warehouse(spark, raw_dir)
+    return J.last_touch_attribution(wh.mart("order_360"), wh.silver_table("silver_orders"), wh.silver_table("silver_web_events"))
+
+
+def session_funnel(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return J.session_funnel(warehouse(spark, raw_dir).silver_table("silver_web_events"))
+
+
+def products_bought_together(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return J.products_bought_together(warehouse(spark, raw_dir).silver_table("silver_order_items"))
+
+
+def customer_cohorts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return J.customer_cohorts(warehouse(spark, raw_dir).mart("order_360"))
+
+
+def customer_profile_as_of(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = warehouse(spark, raw_dir)
+    return J.customer_profile_as_of(wh.silver_table("silver_orders"), wh.silver_table("silver_customer_profiles"))
+
+
+# -- Deliveries ------------------------------------------------------------------
+def verify_manifest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each delivered or listed file, and whether its digest is the one that the sender lists."""
+    files = spark.read.parquet(f"{raw_dir}/landed_files.parquet")
+    digests = files.select(F.col("source_file").alias("path"), F.sha2(F.col("content").cast("binary"), 256).alias("sha256"))
+    manifest = spark.read.parquet(f"{raw_dir}/delivery_manifest.parquet")
+    return _verify_manifest(digests, manifest.withColumnRenamed("source_file", "path"))
+
+
+def bronze_from_files(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Records of whole delivered files, appended to a Bronze table, with one row for each broken file."""
+    prepare_session(spark)
+    root = f"{store_root(spark, raw_dir)}/files"
+    files = spark.read.parquet(f"{raw_dir}/landed_files.parquet")
+    return delivered_files.ingest_files(spark, delivered_files.file_records(files), f"{root}/bronze", DEFAULT_RUN_ID)
+
+
+def bronze_dead_letters(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw records that are not JSON objects, with counts for their delivery."""
+    prepare_session(spark)
+    tables = [read_landing(spark, raw_dir, t) for t in JSON_TABLES]
+    return D.dead_letters([*tables, spark.read.parquet(f"{raw_dir}/pushed_records.parquet")])
+
+
+def delivery_lateness(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per source and landing day, the records that landed after their business day."""
+    prepare_session(spark)
+    return D.delivery_lateness(read_landing(spark, raw_dir, "event_records"), read_landing(spark, raw_dir, "order_records"))
+
+
+def restated_order_days(spark: SparkSession, raw_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """How orders and revenue of past days have changed since ``as_of`` (default: 30 days before the last landing)."""
+    now = warehouse(spark, raw_dir)
+    if as_of is None:
+        landed = [read_landing(spark, raw_dir, t).agg(F.max(F.to_date("landed_at_utc"))).first()[0] for t in JSON_TABLES]
+        as_of = dt.datetime.combine(max(d for d in landed if d) - dt.timedelta(days=30), dt.time(), dt.timezone.utc)
+    root = f"{store_root(spark, raw_dir)}/as-of-{as_of:%Y%m%dT%H%M%S}"
+    then = _once(
+        spark, raw_dir, root, lambda: Warehouse(spark, raw_dir, root=root, landed_before=as_of).mart("order_360")
+    )
+    return D.restated_days(then, now.mart("order_360"), as_of.date().isoformat())

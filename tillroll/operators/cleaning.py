@@ -83,6 +83,7 @@ def check_reference(
     parent_keys: DataFrame,
     reason: str,
     mode: str = "required",
+    row_id: str = "raw_record_id",
 ) -> DataFrame:
     """Reject accepted rows whose ``column`` is not an accepted parent key.
 
@@ -91,12 +92,15 @@ def check_reference(
     only values starting with 'STORE-' are checked.
     A left join yields a marker, so rows already rejected pass through unchanged
     and the rule order is kept. Spark picks the join strategy from measured
-    sizes; a hot foreign key is split by adaptive skew-join handling.
+    sizes; a hot foreign key is split by adaptive skew-join handling. Rows with
+    a NULL key need no lookup and are spread by their ``row_id``, so they don't
+    meet in one partition.
     """
     key_name = parent_keys.columns[0]
     marker = f"_found_{column}"
     parents = parent_keys.select(F.col(key_name).alias("_parent_key"), F.lit(True).alias(marker))
-    joined = df.join(parents, df[column] == parents["_parent_key"], "left").drop("_parent_key")
+    key = F.coalesce(df[column], F.concat(F.lit("\0"), df[row_id])) if row_id in df.columns else df[column]
+    joined = df.join(parents, key == parents["_parent_key"], "left").drop("_parent_key")
     missing = F.col(marker).isNull()
     if mode == "optional":
         missing = F.col(column).isNotNull() & missing

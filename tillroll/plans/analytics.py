@@ -8,10 +8,12 @@ row order. Totals of published cents stay exact as decimal(20,2).
 
 from __future__ import annotations
 
-import re
+from functools import reduce
 
+from pyspark.errors import ParseException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tillroll.functions.numeric import exact_rate
 from tillroll.operators.asof import as_of
@@ -252,6 +254,21 @@ def revenue_by_segment(orders: DataFrame, profiles: DataFrame, order_360: DataFr
     )
 
 
+def _by_day(measure: str):
+    """A question that lists one KPI per day."""
+
+    def query(kpis: DataFrame) -> DataFrame:
+        return kpis.select("metric_date", measure).orderBy("metric_date")
+
+    query.__doc__ = f"{measure} per day, in date order."
+    return query
+
+
+def kpi_dashboard(kpis: DataFrame) -> DataFrame:
+    """All daily KPIs, in date order."""
+    return kpis.orderBy("metric_date")
+
+
 # Named questions answerable by catalog lookup: name -> (mart, query).
 CATALOG = {
     "revenue_by_channel": ("order_360", revenue_by_channel),
@@ -277,20 +294,25 @@ CATALOG = {
     "orders_by_channel_campaign": ("channel_campaign_daily", orders_by_channel_campaign),
     "spend_by_campaign": ("channel_campaign_daily", spend_by_campaign),
     "campaign_scorecard": ("channel_campaign_daily", campaign_scorecard),
+    "daily_net_revenue": ("executive_kpis_daily", _by_day("net_revenue")),
+    "daily_refund_rate": ("executive_kpis_daily", _by_day("refund_rate")),
+    "daily_return_rate": ("executive_kpis_daily", _by_day("return_rate")),
+    "daily_stockout_rate": ("executive_kpis_daily", _by_day("stockout_rate")),
+    "kpi_dashboard": ("executive_kpis_daily", kpi_dashboard),
     "busiest_days": ("executive_kpis_daily", busiest_days),
     "last_refresh": ("executive_kpis_daily", last_refresh),
 }
 
 DEFAULT_MAX_ROWS = 100
 MAX_ROWS_LIMIT = 1000
-_READ_ONLY_START = re.compile(r"^\s*(select|with)\b", re.IGNORECASE)
 
 
 def answer_question(marts: dict[str, DataFrame], question: str, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     """Answer a named catalog question, or a SELECT over the marts, with at most ``max_rows`` rows.
 
     The marts are visible to SQL as temporary views under their own names.
-    Only a single SELECT (or WITH ... SELECT) statement is accepted.
+    The text is planned as a subquery, where Spark's own parser takes nothing but
+    a query, and it may read no files other than those of the marts.
     """
     if not 1 <= max_rows <= MAX_ROWS_LIMIT:
         raise ValueError(f"max_rows must be between 1 and {MAX_ROWS_LIMIT}")
@@ -298,9 +320,61 @@ def answer_question(marts: dict[str, DataFrame], question: str, max_rows: int =
         mart, query = CATALOG[question]
         return query(marts[mart]).limit(max_rows)
     text = question.strip().rstrip(";")
-    if not _READ_ONLY_START.match(text) or ";" in text:
-        raise ValueError("only a single read-only SELECT statement is accepted")
     spark = next(iter(marts.values())).sparkSession
     for name, df in marts.items():
         df.createOrReplaceTempView(name)
-    return spark.sql(text).limit(max_rows)
+    try:
+        answer = spark.sql(f"SELECT * FROM ({text}\n)")
+    except ParseException as error:
+        raise ValueError("only a single read-only SELECT statement is accepted") from error
+    if set(answer.inputFiles()) - {file for df in marts.values() for file in df.inputFiles()}:
+        raise ValueError("only the marts can be read")
+    return answer.limit(max_rows)
+
+
+# The order in which a benchmark run asks the catalog's questions.
+BENCHMARK = [
+    "revenue_by_channel",
+    "refund_rate_by_channel",
+    "orders_per_day",
+    "order_value_by_channel",
+    "stockouts",
+    "revenue_by_category",
+    "active_customers",
+    "repeat_rate",
+    "campaign_roas",
+    "orders_by_channel_campaign",
+    "daily_net_revenue",
+    "daily_refund_rate",
+    "daily_return_rate",
+    "daily_stockout_rate",
+    "fully_refunded_orders",
+    "revenue_by_customer",
+    "support_by_customer",
+    "refund_by_category",
+    "spend_by_campaign",
+    "busiest_days",
+    "top_products",
+    "captured_by_day",
+    "refunds_by_day",
+    "repeat_customers_by_channel",
+    "last_refresh",
+    "kpi_dashboard",
+]
+
+
+def question_benchmark(marts: dict[str, DataFrame]) -> DataFrame:
+    """Answer every catalog question in full: its rows and the sum of its last column, if that is a number.
+
+    A question that cannot be answered stops the run.
+    """
+    reports = []
+    for number, name in enumerate(BENCHMARK, 1):
+        mart, query = CATALOG[name]
+        answer = query(marts[mart])
+        last = answer.schema[-1]
+        adds_up = isinstance(last.dataType, NumericType)
+        total = F.coalesce(F.sum(last.name).cast("double"), F.lit(0.0)) if adds_up else F.lit(None).cast("double")
+        report = answer.agg(F.count("*").alias("row_count"), total.alias("control_total"))
+        reports.append(report.select(F.lit(f"Q{number:02d}").alias("question_id"), "row_count", "control_total", F.lit("PASS").alias("status")))
+    return reduce(DataFrame.unionByName, reports)

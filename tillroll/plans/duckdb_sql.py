@@ -522,7 +522,7 @@ pd_rows AS (
 ),
 pd_days AS (
   SELECT product_id, metric_date, coalesce(sum(units), 0) AS units_sold, count(DISTINCT order_id) AS order_count,
-    coalesce(sum(gross), 0) AS gross, coalesce(sum(net), 0) AS net, coalesce(sum(refunded18), 0) AS refunded18,
+    coalesce(sum(gross), 0) AS gross, coalesce(sum(net), 0) AS net, (coalesce(sum(refunded18), 0) + 500000000) // 1000000000 * 1000000000 AS refunded18,
     sum(available) AS available, sum(reserved) AS reserved, count(DISTINCT promotion_id) AS promotion_count,
     sum(snapshots) AS snapshots
   FROM pd_rows GROUP BY product_id, metric_date

@@ -377,7 +377,8 @@ def product_daily(silver: SilverLookup, facts: DataFrame, allocation: DataFrame,
         F.count_distinct("order_id").alias("order_count"),
         _sum0(F.col("gross")).alias("gross_revenue"),
         _sum0(F.col("net")).alias("net_revenue"),
-        F.coalesce(F.bround(F.sum("refunded_units"), 0), F.lit(0)).alias("refunded_units"),
+        # Nine places undo the cut ratios, so that an exact half is one again.
+        F.coalesce(F.bround(F.round(F.sum("refunded_units"), 9), 0), F.lit(0)).alias("refunded_units"),
         F.sum("available").alias("available_inventory"),
         F.sum("reserved").alias("reserved_inventory"),
         F.count_distinct("promotion_id").alias("promotion_count"),

@@ -58,17 +58,19 @@ class Publisher:
         pointer.write.mode("append").parquet(self.pointers)
         return version
 
-    def current(self, layer: str) -> str | None:
-        """Folder of the layer's current version (the pointer table is one row per publication)."""
+    def current(self, layer: str, run_id: str | None = None) -> str | None:
+        """Folder of the layer's current version, or of the last one that ``run_id`` published."""
         try:
             rows = self.spark.read.parquet(self.pointers).filter(F.col("layer") == layer)
         except AnalysisException:
             return None
+        if run_id is not None:
+            rows = rows.filter(F.col("pipeline_run_id") == run_id)
         latest = rows.orderBy(F.desc("published_at_utc"), F.desc("version")).select("version").first()
         return None if latest is None else latest["version"]
 
-    def table(self, layer: str, name: str) -> DataFrame | None:
-        version = self.current(layer)
+    def table(self, layer: str, name: str, run_id: str | None = None) -> DataFrame | None:
+        version = self.current(layer, run_id)
         return None if version is None else self.spark.read.parquet(f"{version}/{name}")
 
 
@@ -77,13 +79,12 @@ class PublishedSilver(Warehouse):
 
     def __init__(self, base: Warehouse, publisher: Publisher):
         super().__init__(base.spark, base.raw_dir, base.run_id, base.clock, f"{base.root}/from-published")
-        self.publisher = publisher
+        self.version = publisher.current("silver")  # one version for every table, whatever is published meanwhile
+        if self.version is None:
+            raise RuntimeError("no published Silver; run silver_refresh first")
 
     def silver_table(self, table_name: str) -> DataFrame:
-        df = self.publisher.table("silver", table_name)
-        if df is None:
-            raise RuntimeError("no published Silver; run silver_refresh first")
-        return df.drop("pipeline_run_id")
+        return self.spark.read.parquet(f"{self.version}/{table_name}").drop("pipeline_run_id")
 
 
 def _counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -149,8 +150,8 @@ def record_run_metrics(wh: Warehouse, publisher: Publisher) -> DataFrame:
     write, so rewriting a run supersedes its earlier rows and leaves other runs
     untouched, without deleting anything.
     """
-    marts = {m: publisher.table("gold", m) for m in G.MARTS}
-    metrics = Q.run_metrics(publisher.table("silver", "silver_orders"), marts, wh.run_id, wh.clock_lit())
+    marts = {m: publisher.table("gold", m, wh.run_id) for m in G.MARTS}
+    metrics = Q.run_metrics(publisher.table("silver", "silver_orders", wh.run_id), marts, wh.run_id, wh.clock_lit())
     path = f"{publisher.root}/run_metrics"
     write_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     metrics.withColumn("write_id", F.lit(write_id)).write.mode("append").partitionBy("pipeline_run_id").parquet(path)
@@ -166,6 +167,15 @@ def current_run_metrics(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def published_gold_check(publisher: Publisher, run_id: str) -> DataFrame:
+    """Check what ``run_id`` itself published last, and stop the run if any check fails."""
+    report = Q.published_gold_check(
+        publisher.table("gold", "order_360", run_id), publisher.table("silver", "silver_orders", run_id), run_id
+    )
+    Q.raise_on_fail(report, "published_gold_check")
+    return report
+
+
 def daily_refresh(spark: SparkSession, raw_dir: str, run_id: str) -> DataFrame:
     """The scheduled run: files -> Bronze -> Silver -> Gold, each gated, then metrics.
 
@@ -190,10 +200,5 @@ def daily_refresh(spark: SparkSession, raw_dir: str, run_id: str) -> DataFrame:
     Q.raise_on_fail(B.bronze_quality_gate(wh.bronze()), "bronze_quality_gate")
     silver_refresh(wh, publisher)
     gold_refresh(wh, publisher)
-    Q.raise_on_fail(
-        Q.published_gold_check(
-            publisher.table("gold", "order_360"), publisher.table("silver", "silver_orders"), run_id
-        ),
-        "published_gold_check",
-    )
+    published_gold_check(publisher, run_id)
     return record_run_metrics(wh, publisher).select("pipeline_run_id", "metric_name", "metric_value")

@@ -51,6 +51,7 @@ class Warehouse:
         clock: dt.datetime | None = None,
         root: str | None = None,
         bronze_dir: str | None = None,
+        landed_before: dt.datetime | None = None,
     ):
         self.spark = prepare_session(spark)
         self.raw_dir = raw_dir.rstrip("/")
@@ -59,6 +60,7 @@ class Warehouse:
         self.clock = now if now.tzinfo else now.replace(tzinfo=dt.timezone.utc)
         self.root = root or f"{store_root(spark, raw_dir)}/{run_id}"
         self._bronze_dir = bronze_dir or f"{self.root}/bronze"
+        self.landed_before = landed_before
         self._tables: dict[str, DataFrame] = {}
         self._locks: dict[str, threading.Lock] = {}
         self._locks_guard = threading.Lock()
@@ -121,6 +123,8 @@ class Warehouse:
         with self._lock("bronze"):
             if "bronze" not in self._tables:
                 landed = read_all_records(self.spark, self.raw_dir)
+                if self.landed_before is not None:
+                    landed = landed.where(F.col("landed_at_utc") < F.lit(self.landed_before))
                 B.append_bronze(self.spark, landed, self.bronze_path(), self.run_id)
                 self._tables["bronze"] = self.spark.read.parquet(self.bronze_path())
         return self._tables["bronze"]
