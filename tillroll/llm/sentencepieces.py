@@ -19,6 +19,7 @@ following blank. Frequent words are thus looked up instead of searched again.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -32,6 +33,9 @@ from tillroll.llm.shipping import ship_package
 
 _BLANK = "▁"  # how a model writes a space
 _LONGEST_KEPT, _MOST_KEPT = 40, 200_000  # of the words looked up
+_MOST_PAIRS = 500_000
+_NEVER = float("-inf")
+_HEAD, _MOST_HEADS = 6, 50_000
 
 
 class Pieces:
@@ -58,63 +62,93 @@ class Pieces:
         # Words with the blanks before them; a line break stands alone unless the model knows it.
         alone = "" if any("\n" in piece for piece in self.id_of) else "\n"
         self.units = re.compile(f" *[^ {alone}]+| +" + (f"|{alone}" if alone else ""))
-        self.agree = lru_cache(maxsize=300_000)(self._agree)
+        # Lengths of the pieces that end in the same three characters, longest first, then the short ones.
+        self.lengths: dict[str, list[int]] = {}
+        for piece in sorted(self.id_of, key=len, reverse=True):
+            if len(piece) > 2 and len(piece) not in self.lengths.setdefault(piece[-3:], []):
+                self.lengths[piece[-3:]].append(len(piece))
+        for found in self.lengths.values():
+            found += [2, 1]
+        # Pairs looked at so far, and whether they agree; '' stands for the text's start.
+        self.followers: dict[str, dict[str, bool]] = defaultdict(dict)
+        self.pairs = 0
+        self.heads: dict[str, tuple[dict[int, str], dict[int, str]]] = {}  # the lattice over a text's first characters
         self.known: dict[str, tuple[int, ...]] = {}
 
     def _merge(self, text: str) -> list[str]:
         """Merge the characters of a short text, best-ranked neighbours first, the leftmost of equals."""
-        parts = list(text)
+        parts, rank = list(text), self.rank.get
         while len(parts) > 1:
-            ranks = [self.rank.get(a + b, -np.inf) for a, b in zip(parts, parts[1:], strict=False)]
+            ranks = [rank(a + b, _NEVER) for a, b in zip(parts, parts[1:])]
             best = max(ranks)
-            if best == -np.inf:
+            if best == _NEVER:
                 break
             k = ranks.index(best)
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
         return parts
 
-    def _agree(self, left: str, right: str) -> bool:
-        return self._merge(left + right) == ([left, right] if left else [right])
+    def _agrees(self, left: str, right: str) -> bool:
+        """Whether ``right`` can follow ``left`` (or begin the text, after '')."""
+        agrees = self._merge(left + right) == ([left, right] if left else [right])
+        self.pairs += 1
+        if self.pairs > _MOST_PAIRS:
+            self.followers.clear()
+            self.pairs = 1
+        self.followers[left][right] = agrees
+        return agrees
 
     def search(self, text: str) -> Iterator[str]:
         """The pieces of ``text``; a character that the model lacks is a piece of its own."""
-        begin = {0: 0}  # where the piece that ends at a place begins
-        done = 0
-        for end in range(1, len(text) + 1):
-            for start in range(max(done, end - self.longest), end):
+        ids, lengths, followers, short = self.id_of, self.lengths, self.followers, (2, 1)
+        last = {0: ""}  # the piece that ends at a place
+        joins = {0: ""}  # the same, but '' for an unknown character, with which nothing merges
+        done, check, head = 0, 8 * self.longest, text[:_HEAD]
+        if known := self.heads.get(head):  # many texts begin alike
+            last, joins = known[0].copy(), known[1].copy()
+        for end in range(len(last), len(text) + 1):
+            for size in lengths.get(text[end - 3 : end], short) if end > 2 else short:
+                start = end - size
+                if start < done:
+                    continue
                 piece = text[start:end]
-                if piece in self.id_of:
-                    before = text[begin[start] : start] if start > done or start else ""
-                    if before and before not in self.id_of or self.agree(before, piece):
-                        begin[end] = start
+                if piece in ids:
+                    before = joins[start]
+                    agrees = followers[before].get(piece)
+                    if agrees or agrees is None and self._agrees(before, piece):
+                        last[end] = joins[end] = piece
                         break
             else:
-                begin[end] = end - 1
-            if end - done >= 8 * self.longest:
-                final = self._common_boundary(begin, done, end)
+                last[end], joins[end] = text[end - 1], ""
+            if end == _HEAD and not known:
+                if len(self.heads) >= _MOST_HEADS:
+                    self.heads.clear()
+                self.heads[head] = last.copy(), joins.copy()
+            if end >= check:
+                final = self._common_boundary(last, done, end)
                 if final > done:
-                    yield from self._path(text, begin, done, final)
-                    begin = {place: start for place, start in begin.items() if place >= final}
+                    yield from self._path(last, done, final)
+                    last, joins = ({place: x[place] for place in range(final, end + 1)} for x in (last, joins))
                     done = final
-        yield from self._path(text, begin, done, len(text))
+                check = end + self.longest
+        yield from self._path(last, done, len(text))
 
-    def _common_boundary(self, begin: dict[int, int], done: int, end: int) -> int:
+    def _common_boundary(self, last: dict[int, str], done: int, end: int) -> int:
         """The last boundary on the paths of all places that a later piece can start from."""
         common: set[int] | None = None
         for place in range(end - self.longest + 1, end + 1):
             path = {done}
             while place > done:
                 path.add(place)
-                place = begin[place]
+                place -= len(last[place])
             common = path if common is None else common & path
         return max(common)
 
     @staticmethod
-    def _path(text: str, begin: dict[int, int], start: int, end: int) -> list[str]:
+    def _path(last: dict[int, str], start: int, end: int) -> list[str]:
         out = []
         while end > start:
-            out.append(text[begin[end] : end])
-            end = begin[end]
+            out.append(last[end])
+            end -= len(last[end])
         return out[::-1]
 
     def _ids(self, unit: str) -> tuple[int, ...]:
