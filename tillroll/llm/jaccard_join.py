@@ -33,9 +33,9 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.batches import add_columns, as_texts, text_slices
 from tillroll.llm.components import connected_components
-from tillroll.llm.shipping import ship_package
 from tillroll.llm.stored import broadcast_if_small, store
 from tillroll.llm.words import shingle_sets
+from tillroll.shipping import ship_package
 
 _SIZES_FIT = "4 * least(m, n) >= 3 * greatest(m, n)"
 
@@ -107,9 +107,19 @@ def _links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _meet_common_partners(lists: DataFrame, tries: int = 3) -> DataFrame:
-    """Pair each member of a list with the list's first member in a few random orders."""
-    firsts = [F.min(F.struct(F.xxhash64("node", F.lit(k)), "node", "n")).alias(f"c{k}") for k in range(tries)]
-    leaders = lists.groupBy("h").agg(*firsts).select("h", F.explode(F.array_distinct(F.array(*[f"c{k}" for k in range(tries)]))).alias("c"))
+    """Pair each member of a list with a few members that all lists of a group tend to agree on.
+
+    The first is the one with the most shared shingles for its size. In a group of
+    edited copies that is the text closest to what they were made from. The
+    others come from random orders.
+    """
+    shared = lists.groupBy("node").agg(F.count("*").alias("k"))
+    ranked = lists.join(shared, "node").withColumn("rank0", (-1_000_000 * F.col("k") / F.col("n")).cast("long"))
+    for k in range(1, tries):
+        ranked = ranked.withColumn(f"rank{k}", F.xxhash64("node", F.lit(k)))
+    firsts = [F.min(F.struct(F.col(f"rank{k}").alias("rank"), "node", "n")).alias(f"c{k}") for k in range(tries)]
+    leaders = ranked.groupBy("h").agg(*firsts).select("h", F.explode(F.array(*[f"c{k}" for k in range(tries)])).alias("c"))
+    leaders = leaders.select("h", F.struct("c.node", "c.n").alias("c")).distinct()
     met = lists.join(leaders.select("h", F.col("c.node").alias("other"), F.col("c.n").alias("m")), "h")
     pairs = store(met.where("node <> other").where(_SIZES_FIT).select("node", "n", "other", "m").distinct(), "met")
     theirs = lists.select("h", F.col("node").alias("other"), F.col("n").alias("m"))
