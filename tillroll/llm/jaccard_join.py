@@ -121,30 +121,36 @@ def _meet_common_partners(lists: DataFrame, tries: int = 3) -> DataFrame:
     leaders = ranked.groupBy("h").agg(*firsts).select("h", F.explode(F.array(*[f"c{k}" for k in range(tries)])).alias("c"))
     leaders = leaders.select("h", F.struct("c.node", "c.n").alias("c")).distinct()
     met = lists.join(leaders.select("h", F.col("c.node").alias("other"), F.col("c.n").alias("m")), "h")
-    pairs = store(met.where("node <> other").where(_SIZES_FIT).select("node", "n", "other", "m").distinct(), "met")
-    theirs = lists.select("h", F.col("node").alias("other"), F.col("n").alias("m"))
-    return _in_enough_lists(pairs.join(lists, ["node", "n"]).join(theirs, ["h", "other", "m"]))
+    return _in_enough_lists(met.where("node <> other").where(_SIZES_FIT), lists)
 
 
 def _meet_other_groups(lists: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pair members of the same list that are in different groups."""
-    named = lists.join(groups, "node", "left").select("h", "node", "n", F.coalesce("component", "node").alias("g"))
+    """Pair members of the same list that are in different groups.
+
+    Similar sets meet in the list of their first common shingle, and there each
+    of them still has T shingles from that one on. Other meetings don't count.
+    """
+    named = lists.join(groups, "node", "left").select("h", "node", "n", "place", F.coalesce("component", "node").alias("g"))
     named = store(named, "lists")
     present = named.select("h", "g").distinct()
     split = present.groupBy("h").count().where("count > 1").select("h")
     present = present.join(split, "h")
     apart = present.join(present.select("h", F.col("g").alias("g2")), "h").where("g < g2")
-    one = apart.join(named, ["h", "g"]).select("h", "g2", "node", "n")
-    two = named.select("h", F.col("g").alias("g2"), F.col("node").alias("other"), F.col("n").alias("m"))
-    return _in_enough_lists(one.join(two, ["h", "g2"]).where(_SIZES_FIT))
+    enough_left = "7 * least(n - place, m - place2) >= 3 * (m + n)"
+    one = apart.join(named, ["h", "g"]).select("h", "g2", "node", "n", "place")
+    two = named.select("h", F.col("g").alias("g2"), F.col("node").alias("other"), F.col("n").alias("m"), F.col("place").alias("place2"))
+    return _in_enough_lists(one.join(two, ["h", "g2"]).where(enough_left), lists)
 
 
-def _in_enough_lists(together: DataFrame) -> DataFrame:
-    """Pairs that can still reach T, from one row for each short list that holds both.
+def _in_enough_lists(met: DataFrame, lists: DataFrame) -> DataFrame:
+    """The pairs of ``met`` that can still reach T, given how many short lists hold both.
 
     Whatever else they share comes after the last short list of one of them, so
     it is at most what that text has left.
     """
+    pairs = store(met.select("node", "n", "other", "m").distinct(), "met")
+    theirs = lists.select("h", F.col("node").alias("other"), F.col("n").alias("m"))
+    together = pairs.join(lists.select("h", "node", "n"), ["node", "n"]).join(theirs, ["h", "other", "m"])
     sides = [F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"), F.least("m", "n").alias("m"), F.greatest("m", "n").alias("n")]
     counted = together.select(*sides).groupBy("a", "b", "m", "n").count()
     return counted.where("7 * (count + n - n div 4 - 1) >= 3 * (m + n)").select("a", "b").distinct()
@@ -169,7 +175,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     copies = filled.select("id", "n", "digest").join(nodes, ["n", "digest"]).where("id <> node")
     copies = store(copies.select("id", "digest", "node").distinct(), "copies")
     first = filled.join(broadcast_if_small(copies), ["id", "digest"], "left_anti")
-    postings = first.select(F.col("id").alias("node"), "n", F.explode("keys").alias("h"))
+    postings = first.select(F.col("id").alias("node"), "n", F.posexplode("keys").alias("place", "h"))
     shared = postings.groupBy("h").count().where("count > 1").select("h")
     lists = store(postings.join(shared, "h"), "lists")
 
