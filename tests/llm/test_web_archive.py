@@ -10,7 +10,7 @@ from tillroll.llm.stored import new_folder
 
 # Pages made up for the test.
 PAGES = [(i, f"https://www.site{i % 7}.example/{i % 50}?q=é {i}#top", f"<p>page {i % 60}</p>\r\n\r\nÜ") for i in range(300)]
-PAGES += [(900, None, "<p>no address</p>"), (901, "not a url\r\nX: y", ""), (902, "http://a.b/", None), (None, "http://a.b/", "no id")]
+PAGES += [(-5, "http://a.b/", "below zero"), (900, None, "<p>no address</p>"), (901, "not a url\r\nX: y", ""), (902, "http://a.b/", None), (None, "http://a.b/", "no id")]
 PAGES += [(903, "HTTP://User@A.B:80/x", "same"), (904, "http://a.b/x", "same"), (903, "HTTP://User@A.B:80/x", "same"), (905, "http://a.b/long", "z" * 900_000)]
 
 

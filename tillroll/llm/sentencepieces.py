@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from tillroll.llm.batches import add_columns
-from tillroll.llm.shipping import ship_package
+from tillroll.shipping import ship_package
 
 _BLANK = "▁"  # how a model writes a space
 _LONGEST_KEPT, _MOST_KEPT = 40, 200_000  # of the words looked up
@@ -233,7 +233,9 @@ def decode_ids(encoded: DataFrame, model_file: str, ids: str = "ids", into: str
         for batch in batches:
             for k in range(0, batch.num_rows, 256):
                 part = batch.slice(k, 256)
-                texts = [None if x is None else pieces.decode(x) for x in part.column(ids).to_pylist()]
+                column = part.column(ids)
+                values, ends = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
+                texts = [pieces.decode(values[a:b].tolist()) if x else None for a, b, x in zip(ends, ends[1:], column.is_valid().to_pylist(), strict=False)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], schema.fieldNames())
 
     return rows.mapInArrow(run, schema)

@@ -30,8 +30,8 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.shipping import ship_package
 from tillroll.llm.stored import broadcast_if_small, store
+from tillroll.shipping import ship_package
 
 BLOCK_CAPTURES, BLOCK_PAYLOAD = 2000, 8 << 20
 _DIRECTORY = "first_key string, captures int, index_file string, start long, size long"
@@ -81,7 +81,7 @@ def _parse(record: bytes) -> tuple:
     head, _, rest = record.partition(b"\r\n\r\n")
     warc = dict(re.findall(r"^([\w-]+): (.*?)\r?$", head.decode(), re.M))
     http, _, payload = rest[: int(warc["Content-Length"])].partition(b"\r\n\r\n")
-    number = lambda name: int(x) if (x := re.sub(r"\D", "", warc.get(name, ""))) else None
+    number = lambda name: int(x[1]) if (x := re.search(r":(-?\d+)>$", warc.get(name, ""))) else None
     if warc["WARC-Type"] == "response":
         size, digest = len(payload), payload_digest(payload)
     else:
