@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll import jobs
 from tillroll.plans import quality as Q
+from tillroll.plans import refresh as R
 from tillroll.plans.refresh import Publisher
 from tillroll.sources import bronze as B
 
@@ -59,6 +60,28 @@ def test_reconciliation_laws(spark, folder):
     assert abs(v["order_360_total_net_revenue"] - v["executive_total_net_revenue"]) <= Decimal("0.01")
 
 
+def test_column_profile_covers_every_mart(spark, folder):
+    marts = R.build_marts(jobs.warehouse(spark, folder))
+    rows = jobs.column_profile(spark, folder).collect()
+    got = {(r.mart, r.column_name, r.position, r.row_count) for r in rows}
+    assert got == {(m, c, i, df.count()) for m, df in marts.items() for i, c in enumerate(df.columns, 1)}
+    assert len(rows) == len(got)
+
+
+def test_column_roles_follow_the_first_value(spark):
+    # Made-up values, one column for each rule.
+    columns = "k int, stamp string, word string, day string, late string, small tinyint, flag boolean, empty int, runtime int"
+    data = [
+        (2, "x", "x", "x", "2026-07-01T00:00:00Z", 1, True, None, 5),
+        (1, "2026-07-01T00:00:00Z", "UpDated", "2026-07-01", "x", 1, True, None, 5),
+    ]
+    roles = {r.column_name: r.role for r in Q.column_profile(spark.createDataFrame(data, columns), ["k"]).collect()}
+    assert roles == {
+        "k": "numeric", "stamp": "date", "word": "date", "day": "categorical", "late": "categorical",
+        "small": "numeric", "flag": "categorical", "empty": "categorical", "runtime": "date",
+    }
+
+
 def test_orders_per_day_sums_to_order_count(spark, folder):
     total = jobs.orders_per_day(spark, folder).agg(F.sum("total_orders")).first()[0]
     assert total == jobs.order_360(spark, folder).count()

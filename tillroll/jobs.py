@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import threading
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -213,9 +214,13 @@ def duplicate_key_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     return Q.duplicate_key_report(tables)
 
 
-def column_profile(spark: SparkSession, raw_dir: str, mart: str = "order_360") -> DataFrame:
-    """Profile of one mart (default order_360): row count and role per column."""
-    return Q.column_profile(warehouse(spark, raw_dir).mart(mart), G.MART_KEYS[mart])
+def column_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Profile of all five marts: row count and role per mart and column."""
+    wh = warehouse(spark, raw_dir)
+    profiles = [
+        Q.column_profile(wh.mart(m), keys).select(F.lit(m).alias("mart"), "*") for m, keys in G.MART_KEYS.items()
+    ]
+    return reduce(DataFrame.unionByName, profiles)
 
 
 # -- Publication ---------------------------------------------------------------

@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tillroll.plans import gold as G
 from tillroll.plans import silver as S
@@ -445,17 +446,14 @@ def product_revenue_reconciliation(product_daily: DataFrame, order_360: DataFram
     )
 
 
-_DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
-_NUMERIC_TYPES = ("byte", "short", "int", "bigint", "long", "float", "double", "decimal")
-
-
 def column_profile(mart: DataFrame, keys: list[str]) -> DataFrame:
     """Row count, non-null count and an analytic role for every column of a mart.
 
     Role, decided in order: all NULL -> categorical; name holds 'date' or
-    'time', or the first non-NULL value (by key order) is a date, timestamp or
-    YYYY-MM-DD text -> date; numeric type (not boolean) -> numeric; else
-    categorical. One aggregate pass computes every column's statistics.
+    'time', or the first non-NULL value (by key order) is a date, a timestamp
+    or text that holds 'date' or ends in 'Z' -> date; numeric type (not
+    boolean) -> numeric; else categorical. One aggregate pass computes every
+    column's statistics.
     """
     order = F.struct(*[F.col(k) for k in keys])
     aggs = [F.count(F.lit(1)).alias("_rows")]
@@ -464,7 +462,7 @@ def column_profile(mart: DataFrame, keys: list[str]) -> DataFrame:
         aggs.append(F.count(F.col(f.name)).alias(f"n{i}"))
         if f.dataType.simpleString() == "string":
             first = F.min_by(F.col(f.name), F.when(F.col(f.name).isNotNull(), order))
-            aggs.append(first.rlike(_DATE_TEXT).alias(f"d{i}"))
+            aggs.append((F.lower(first).contains("date") | first.endswith("Z")).alias(f"d{i}"))
     stats = mart.agg(*aggs)
     rows = []
     for i, f in enumerate(fields):
@@ -473,7 +471,7 @@ def column_profile(mart: DataFrame, keys: list[str]) -> DataFrame:
         named_date = "date" in f.name.lower() or "time" in f.name.lower()
         typed_date = type_name in ("date", "timestamp", "timestamp_ntz")
         looks_date = F.coalesce(F.col(f"d{i}"), F.lit(False)) if type_name == "string" else F.lit(False)
-        numeric = type_name.startswith(_NUMERIC_TYPES)
+        numeric = isinstance(f.dataType, NumericType)
         role = (
             F.when(nonnull == 0, "categorical")
             .when(F.lit(named_date or typed_date) | looks_date, "date")
