@@ -27,3 +27,11 @@ def test_lines_above_the_ratio_go_on_their_site_only(spark):
     got = [(r.source, r.text, r.n_dropped_lines) for r in drop_boilerplate(pages, ratio=0.25, least_pages=3).collect()]
     assert sorted(got, key=str) == expected(rows, 0.25, 3)
     assert drop_boilerplate(pages.limit(0)).count() == 0
+
+
+def test_footers_of_one_section_of_a_mixed_site_go(spark):
+    # Made-up pages: 10 of 600 have the footer, 4 quote the same passage.
+    texts = [f"story {i}" + "\nMentions légales" * (i % 60 == 0) + "\na quoted passage" * (i % 150 == 1) for i in range(600)]
+    pages = spark.createDataFrame([("a", t) for t in texts], "source string, text string")
+    got = {r.text for r in drop_boilerplate(pages).collect()}
+    assert got == {t.replace("\nMentions légales", "") for t in texts}

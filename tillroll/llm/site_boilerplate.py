@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.stored import store
 
-RATIO, LEAST_PAGES = 0.05, 5
+# Low enough for the footers of one language or section on a mixed site. Passages
+# that only copies of the same page share are rarer than that on large sites, and
+# on fewer than LEAST_PAGES pages of small ones.
+RATIO, LEAST_PAGES = 0.0075, 5
 
 
 def _lines(text: Column) -> Column:
