@@ -37,3 +37,19 @@ def test_search_matches_brute_force(spark):
     kept = drop_contaminated(docs, benchmark)
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i, _ in rows if i not in bad) and kept.columns == docs.columns
     assert contaminated(docs.limit(0), benchmark).count() == contaminated(docs, benchmark.limit(0)).count() == 0
+
+
+def test_items_of_three_and_four_words_inside_longer_texts(spark):
+    items = [(1, "Mind the gap"), (2, "to be or not"), (3, "Short item")]
+    texts = [
+        "Please do mind the gap, and mind the gap between train and platform.",
+        "He asked whether to be, or not, was the question",
+        "mind a gap to be sure or not",
+        "a short item in a longer text",
+        "short item",
+        "now mind the gap",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    got = sorted((r.doc_id, r.item_id, r.n_shingles, r.n_found) for r in contaminated(docs, benchmark).collect())
+    assert got == [(0, 1, 1, 1), (1, 2, 1, 1), (4, 3, 1, 1), (5, 1, 1, 1)]
