@@ -6,7 +6,7 @@ import re
 import pytest
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.jaccard_join import near_duplicates
+from tillroll.llm.jaccard_join import keep_one_of_each_group, near_duplicates
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -63,6 +63,15 @@ def test_repeated_rows_missing_ids_and_empty_table(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    copied, clean, other = ("one two three four five six", "a clean text that nobody else has", "something else entirely in these words")
+    rows = [(1, copied), (5, copied), (5, clean), (5, clean), (7, other), (7, None), (None, copied)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = keep_one_of_each_group(docs)
+    want = [(1, copied), (5, clean), (7, other), (7, None), (None, copied)]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(want, key=str) and kept.columns == docs.columns
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(100, 130)] + [(500, i) for i in range(501, 540)] + [(7, 7)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))

@@ -194,13 +194,18 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
 def keep_one_of_each_group(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row of each group of near duplicates: the one with the smallest id.
 
-    Of repeated rows one stays. Rows without an id and texts without words are in
-    no group and stay. Columns are as they were.
+    Where an id comes with several texts, each is judged by itself; all but one of
+    them rank after the other ids. Of repeated rows one stays. Rows without an id
+    and texts without words are in no group and stay. Columns are as they were.
     """
-    groups = near_duplicates(docs, id, text)
-    gone = store(groups.where(F.col(id) != F.col("component_id")).select(F.col(id).alias("_id")).distinct(), "dropped")
-    kept = docs.join(broadcast_if_small(gone), F.col(id) == F.col("_id"), "left_anti")
-    twice = store(docs.groupBy(F.col(id).alias("_id")).count().where("count > 1 and _id is not null").select("_id"), "repeated")
-    repeated = broadcast_if_small(twice)
-    once = kept.join(repeated, F.col(id) == F.col("_id"), "left_anti")
-    return once.union(kept.join(repeated, F.col(id) == F.col("_id"), "left_semi").dropDuplicates([id, text]))
+    counted = docs.groupBy(F.col(id).alias("_id")).agg(F.count("*").alias("_rows"), F.min(F.xxhash64(text)).alias("_first"))
+    repeated = store(counted.where("_rows > 1 and _id is not null").drop("_rows"), "repeated")
+    named = docs.join(broadcast_if_small(repeated), F.col(id) == F.col("_id"), "left")
+    further = F.xxhash64(id, text).bitwiseOR(F.lit(2**62)).bitwiseAND(F.lit(2**63 - 1))
+    named = named.withColumn("_node", F.when(F.xxhash64(text) != F.col("_first"), further).otherwise(F.col(id).cast("long")))
+
+    groups = near_duplicates(named, "_node", text)
+    gone = store(groups.where("_node <> component_id").select(F.col("_node").alias("_gone")).distinct(), "dropped")
+    kept = named.join(broadcast_if_small(gone), F.col("_node") == F.col("_gone"), "left_anti")
+    once = kept.where("_first is null").union(kept.where("_first is not null").dropDuplicates([id, text]))
+    return once.drop("_id", "_first", "_node")
