@@ -11,11 +11,14 @@ from tillroll.llm import (
     decontamination,
     jaccard_join,
     language_model,
+    phrases,
     quality_cascade,
     resharding,
     sentencepieces,
     site_boilerplate,
+    target_sample,
     token_counts,
+    toxicity,
     web_archive,
 )
 from tillroll.llm import personal_data as personal_data_finder
@@ -119,3 +122,23 @@ def documents_with_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(personal_data_finder.written_spans(usual).cast("binary"), 256).alias("base_sha256"),
         personal_data_finder.written_spans(F.col("personal")).alias("spans"),
     )
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic; labels of a fifth of them, by their id, are held out of training."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
+    docs = _documents(spark, folder).select("doc_id", "text")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels.where(~held_out)))
+    predicted = (F.col("toxicity") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), predicted, "toxic_terms")
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn for their likeness to the benchmark texts, with the score of all."""
+    return target_sample.resample(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of each language of the documents."""
+    return phrases.common_phrases(_documents(spark, folder))
