@@ -30,6 +30,7 @@ from tillroll.shipping import ship_package
 LONGEST = 4
 UNKNOWN_LANGUAGE = "und"
 _BITS = 26  # of the bit field of each length: 8 MB
+_COUNTED_BITS = 40  # of each hash, to keep the shuffled rows small
 _SLICE = 4 << 20
 
 # A-Z as a-z; the marks that end a piece become line breaks, which no word holds.
@@ -94,12 +95,12 @@ def _frequent_field(texts: DataFrame, length: int, fields: list[np.ndarray], lea
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, _ in _slices(batches):
-            hashes, counts = np.unique(words.phrases(length, fields)[1], return_counts=True)
+            hashes, counts = np.unique(words.phrases(length, fields)[1] >> np.uint64(64 - _COUNTED_BITS), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)], ["h", "k"])
 
     often = texts.mapInArrow(run, "h long, k long").groupBy("h").agg(F.sum("k").alias("k")).where(F.col("k") >= least)
-    place = F.shiftrightunsigned("h", 64 - _BITS)
-    bits = often.select(F.shiftrightunsigned(place, 6).alias("at"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(h, {64 - _BITS}) & 63 as int))").alias("bit"))
+    place = f"shiftright(h, {_COUNTED_BITS - _BITS})"
+    bits = often.selectExpr(f"shiftright({place}, 6) as at", f"shiftleft(1L, cast({place} & 63 as int)) as bit")
     found = bits.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()  # at most one row for 64 bits of the field
     field = np.zeros(1 << (_BITS - 6), np.uint64)
     field[found.column("at").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
@@ -107,7 +108,7 @@ def _frequent_field(texts: DataFrame, length: int, fields: list[np.ndarray], lea
 
 
 def phrase_counts(texts: DataFrame, least: int) -> DataFrame:
-    """``(lang, phrase, words, k)``: exact counts of all phrases of ``(lang, text)`` that occur ``least`` times.
+    """``(lang, phrase, k, words)``: exact counts of all phrases of ``(lang, text)`` that occur ``least`` times.
 
     A phrase of no words counts all words of its language.
     """
@@ -117,19 +118,21 @@ def phrase_counts(texts: DataFrame, least: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, languages in _slices(batches):
-            langs, written, lengths, counts = list(languages), [b""] * len(languages), [0] * len(languages), np.bincount(words.text, minlength=len(languages)).tolist()
+            # No word holds a line break, so one column can carry the language and the phrase.
+            begins = [x.encode() + b"\n" for x in languages]
+            keys, counts = begins.copy(), np.bincount(words.text, minlength=len(languages)).tolist()
             for length in range(1, LONGEST + 1):
                 at, hashes = words.phrases(length, fields)
                 _, first, k = np.unique(hashes, return_index=True, return_counts=True)
-                langs += [languages[i] for i in words.text[at[first]]]
-                written += [words.written(i, length) for i in at[first]]
-                lengths += [length] * len(first)
+                keys += [begins[words.text[i]] + words.written(i, length) for i in at[first]]
                 counts += k.tolist()
-            columns = [pa.array(langs, pa.string()), pa.array(written, pa.string()), pa.array(lengths, pa.int32()), pa.array(counts, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "k"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), pa.array(counts, pa.int64())], ["key", "k"])
 
-    counted = texts.mapInArrow(run, "lang string, phrase string, words int, k long")
-    return counted.groupBy("lang", "phrase", "words").agg(F.sum("k").alias("k")).where((F.col("k") >= least) | (F.col("words") == 0))
+    counted = texts.mapInArrow(run, "key string, k long").groupBy("key").agg(F.sum("k").alias("k"))
+    phrase = F.substring_index("key", "\n", -1)
+    named = counted.select(F.expr("left(key, length(key) - length(substring_index(key, '\n', -1)) - 1)").alias("lang"), phrase.alias("phrase"), "k")
+    words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+    return named.withColumn("words", words).where((F.col("k") >= least) | (F.col("words") == 0))
 
 
 def common_phrases(docs: DataFrame, language: str = "lang", text: str = "text", least: int = 30, most: int = 2000) -> DataFrame:
