@@ -30,7 +30,6 @@ from tillroll.shipping import ship_package
 LONGEST = 4
 UNKNOWN_LANGUAGE = "und"
 _BITS = 26  # of the bit field of each length: 8 MB
-_COUNTED_BITS = 40  # of each hash, to keep the shuffled rows small
 _SLICE = 4 << 20
 
 # A-Z as a-z; the marks that end a piece become line breaks, which no word holds.
@@ -90,18 +89,21 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Texts, list[st
             yield _Texts(as_texts(part.column("text")), languages), languages
 
 
-def _frequent_field(texts: DataFrame, length: int, fields: list[np.ndarray], least: int) -> np.ndarray:
-    """A bit field that marks the phrases of ``length`` words that occur ``least`` times."""
+def _frequent_field(texts: DataFrame, length: int, fields: list[np.ndarray], least: int, bits: int) -> np.ndarray:
+    """A bit field that marks the phrases of ``length`` words that occur ``least`` times.
+
+    Only the first ``bits`` of a hash are counted, which keeps the shuffled rows small.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, _ in _slices(batches):
-            hashes, counts = np.unique(words.phrases(length, fields)[1] >> np.uint64(64 - _COUNTED_BITS), return_counts=True)
+            hashes, counts = np.unique(words.phrases(length, fields)[1] >> np.uint64(64 - bits), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)], ["h", "k"])
 
     often = texts.mapInArrow(run, "h long, k long").groupBy("h").agg(F.sum("k").alias("k")).where(F.col("k") >= least)
-    place = f"shiftright(h, {_COUNTED_BITS - _BITS})"
-    bits = often.selectExpr(f"shiftright({place}, 6) as at", f"shiftleft(1L, cast({place} & 63 as int)) as bit")
-    found = bits.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()  # at most one row for 64 bits of the field
+    place = f"shiftright(h, {bits - _BITS})"
+    marks = often.selectExpr(f"shiftright({place}, 6) as at", f"shiftleft(1L, cast({place} & 63 as int)) as bit")
+    found = marks.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()  # at most one row for 64 bits of the field
     field = np.zeros(1 << (_BITS - 6), np.uint64)
     field[found.column("at").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
     return field
@@ -112,9 +114,12 @@ def phrase_counts(texts: DataFrame, least: int) -> DataFrame:
 
     A phrase of no words counts all words of its language.
     """
+    # Eight times as many values as the texts have bytes: rare phrases seldom share one, at any size.
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = min(63, max(_BITS, (8 * size).bit_length()))
     fields: list[np.ndarray] = []
     for length in range(1, LONGEST + 1):
-        fields.append(_frequent_field(texts, length, fields, least))
+        fields.append(_frequent_field(texts, length, fields, least, bits))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, languages in _slices(batches):
