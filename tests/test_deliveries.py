@@ -8,7 +8,8 @@ from decimal import Decimal as D
 
 from tillroll.functions.json_text import array_items, json_fault
 from tillroll.plans.deliveries import dead_letters, delivery_lateness, restated_days
-from tillroll.sources.delivered_files import csv_records, file_records, ingest_files
+from tillroll.sources.bronze_store import BronzeStore
+from tillroll.sources.delivered_files import csv_records, file_records, file_report
 
 LANDED = dt.datetime(2026, 7, 2, 19)
 RECORDS = "source_file string, source_row_number bigint, landed_at_utc timestamp, record string"
@@ -39,10 +40,14 @@ def test_files_to_bronze_once(spark, scratch):
         ("raw/d/b/notes.txt", LANDED, "not a source"),
         ("raw/d/c/orders.json", LANDED, None),
     ]
-    records = file_records(spark.createDataFrame(files, "source_file string, landed_at_utc timestamp, content string"))
+    landed = spark.createDataFrame(files, "source_file string, landed_at_utc timestamp, content string")
+    store = BronzeStore(spark, scratch)
     for _ in range(2):
-        report = ingest_files(spark, records, f"{scratch}/bronze", "run").collect()
-        assert spark.read.parquet(f"{scratch}/bronze").count() == 3
+        store.add_files(landed, "run")
+        assert store.records().count() == 3
+    noted = {r.source_file.rsplit("/", 2)[-1]: (r.records, r.new_records, r.broken) for r in store.ledger().collect()}
+    assert noted == {"ORDERS.JSON": (2, 2, False), "stores.json": (0, 0, True), "campaign_spend.csv": (1, 1, False), "orders.json": (0, 0, True)}
+    report = file_report(file_records(landed)).collect()
     got = {(r.source_file.rsplit("/", 2)[-1], r.source_row_number): (r.source_record_id, r.broken) for r in report}
     assert got == {("ORDERS.JSON", 1): ("O1", False), ("ORDERS.JSON", 2): (None, False), ("stores.json", 0): (None, True), ("campaign_spend.csv", 1): ("K\n1", False), ("orders.json", 0): (None, True)}
 

@@ -88,5 +88,11 @@ def test_answer_reads_the_marts_only(spark, marts, scratch):
     marts["order_360"].write.parquet(f"{scratch}/other")
     with pytest.raises(ValueError):
         A.answer_question(marts, f"SELECT * FROM parquet.`{scratch}/other`")
+    for hidden in (f"(SELECT max(order_id) FROM parquet.`{scratch}/other`)", f"order_id IN (SELECT order_id FROM parquet.`{scratch}/other`)"):
+        with pytest.raises(ValueError):
+            A.answer_question(marts, f"SELECT {hidden} FROM order_360")
+    spark.range(3).createOrReplaceTempView("elsewhere")
+    with pytest.raises(ValueError):
+        A.answer_question(marts, "SELECT (SELECT max(id) FROM elsewhere) FROM order_360")
     rows = A.answer_question(marts, "SELECT ';' AS mark, order_id FROM order_360 ORDER BY order_id DESC -- last first", 2).collect()
     assert [tuple(r) for r in rows] == [(";", "O3"), (";", "O2")]

@@ -29,15 +29,16 @@ from tillroll.session import prepare_session, store_root
 from tillroll.sources import delivered_files
 from tillroll.sources.files import check_source_files as _check_source_files
 from tillroll.sources.files import verify_manifest as _verify_manifest
-from tillroll.sources.landing import JSON_TABLES, read_all_records, read_landing
+from tillroll.sources.bronze_store import BronzeStore
+from tillroll.sources.landing import JSON_TABLES, landing_state, read_all_records, read_landing
 
 _done: dict[tuple, DataFrame] = {}
 _lock = threading.Lock()
 
 
 def _once(spark: SparkSession, raw_dir: str, step: str, run: Callable[[], DataFrame]) -> DataFrame:
-    """Run a publishing step once per application, landing folder and step."""
-    key = (spark.sparkContext.applicationId, raw_dir.rstrip("/"), step)
+    """Run a publishing step once per application and step, for what the landing folder holds now."""
+    key = (spark.sparkContext.applicationId, raw_dir.rstrip("/"), landing_state(spark, raw_dir), step)
     with _lock:
         if key not in _done:
             _done[key] = run()
@@ -377,11 +378,26 @@ def verify_manifest(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def bronze_from_files(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Records of whole delivered files, appended to a Bronze table, with one row for each broken file."""
+    """Records of whole delivered files, appended to the lasting Bronze table, with one row for each broken file."""
     prepare_session(spark)
-    root = f"{store_root(spark, raw_dir)}/files"
     files = spark.read.parquet(f"{raw_dir}/landed_files.parquet")
-    return delivered_files.ingest_files(spark, delivered_files.file_records(files), f"{root}/bronze", DEFAULT_RUN_ID)
+    BronzeStore.for_input(spark, raw_dir).add_files(files, DEFAULT_RUN_ID)
+    return delivered_files.file_report(delivered_files.file_records(files))
+
+
+def delivery_ledger(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Take every new delivery into the lasting Bronze table and list what each one has added so far."""
+    prepare_session(spark)
+    store = BronzeStore.for_input(spark, raw_dir)
+    store.add_landed(raw_dir, DEFAULT_RUN_ID)
+    store.add_files(spark.read.parquet(f"{raw_dir}/landed_files.parquet"), DEFAULT_RUN_ID)
+    return store.ledger().drop("batch")
+
+
+def backfill_runs(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The history as daily runs: what each run stored, and which one the marts are named after."""
+    prepare_session(spark)
+    return R.backfill_runs(spark, raw_dir, BronzeStore.for_input(spark, raw_dir, "backfill"))
 
 
 def bronze_dead_letters(spark: SparkSession, raw_dir: str) -> DataFrame:

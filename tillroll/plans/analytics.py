@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.errors import ParseException
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tillroll.functions.numeric import exact_rate
 from tillroll.operators.asof import as_of
+from tillroll.session import prepare_session
 
 
 def _share(flag: Column) -> Column:
@@ -310,9 +311,10 @@ MAX_ROWS_LIMIT = 1000
 def answer_question(marts: dict[str, DataFrame], question: str, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     """Answer a named catalog question, or a SELECT over the marts, with at most ``max_rows`` rows.
 
-    The marts are visible to SQL as temporary views under their own names.
-    The text is planned as a subquery, where Spark's own parser takes nothing but
-    a query, and it may read no files other than those of the marts.
+    The marts are visible to SQL as temporary views under their own names, in a session
+    of their own that has no other views. The text is planned as a subquery, where
+    Spark's own parser takes nothing but a query. It may name no files, subqueries
+    included, and read none other than those of the marts.
     """
     if not 1 <= max_rows <= MAX_ROWS_LIMIT:
         raise ValueError(f"max_rows must be between 1 and {MAX_ROWS_LIMIT}")
@@ -321,12 +323,17 @@ def answer_question(marts: dict[str, DataFrame], question: str, max_rows: int =
         return query(marts[mart]).limit(max_rows)
     text = question.strip().rstrip(";")
     spark = next(iter(marts.values())).sparkSession
+    own = prepare_session(spark.newSession())
+    own.conf.set("spark.sql.runSQLOnFiles", "false")
     for name, df in marts.items():
-        df.createOrReplaceTempView(name)
+        df.createOrReplaceGlobalTempView(f"asked_{name}")
+        own.table(f"global_temp.asked_{name}").createOrReplaceTempView(name)
     try:
-        answer = spark.sql(f"SELECT * FROM ({text}\n)")
+        answer = own.sql(f"SELECT * FROM ({text}\n)")
     except ParseException as error:
         raise ValueError("only a single read-only SELECT statement is accepted") from error
+    except AnalysisException as error:
+        raise ValueError(f"the question doesn't fit the marts: {error.getCondition()}") from error
     if set(answer.inputFiles()) - {file for df in marts.values() for file in df.inputFiles()}:
         raise ValueError("only the marts can be read")
     return answer.limit(max_rows)

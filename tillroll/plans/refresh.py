@@ -11,19 +11,19 @@ previous version stays current.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from tillroll.operators.cleaning import accepted
 from tillroll.plans import gold as G
 from tillroll.plans import quality as Q
 from tillroll.plans.warehouse import SILVER_TABLES, Warehouse
-from tillroll.session import shared_dir
+from tillroll.session import input_digest, shared_dir
 from tillroll.sources import bronze as B
+from tillroll.sources.bronze_store import BronzeStore
 from tillroll.sources.files import check_source_files
 from tillroll.sources.landing import read_all_records
 
@@ -37,9 +37,7 @@ class Publisher:
 
     @classmethod
     def for_input(cls, spark: SparkSession, raw_dir: str) -> Publisher:
-        where = raw_dir if "://" in raw_dir else os.path.abspath(raw_dir)
-        digest = hashlib.sha256(where.rstrip("/").encode()).hexdigest()[:12]
-        return cls(spark, f"{shared_dir(spark)}/tillroll/published/{digest}")
+        return cls(spark, f"{shared_dir(spark)}/tillroll/published/{input_digest(raw_dir)}")
 
     @property
     def pointers(self) -> str:
@@ -116,19 +114,37 @@ def gold_gate(wh: Warehouse) -> DataFrame:
     return Q.gold_quality_gate(build_marts(wh), wh.silver_table("silver_orders"))
 
 
-def resolve_run_id(publisher: Publisher, run_id: str | None) -> str:
-    """The given run id, or else the most frequent run id among published Silver orders.
+def most_frequent_run(orders: DataFrame) -> str | None:
+    """The run that stored the most of ``orders (pipeline_run_id)``, of equal ones the first; None without orders."""
+    runs = orders.where("pipeline_run_id is not null").groupBy("pipeline_run_id").count()
+    top = runs.orderBy(F.desc("count"), "pipeline_run_id").first()
+    return None if top is None else top["pipeline_run_id"]
 
-    The fallback is one grouped aggregate over the stamped column; only the
-    single winning value reaches the driver.
+
+def backfill_runs(spark: SparkSession, raw_dir: str, store: BronzeStore) -> DataFrame:
+    """Store the whole history as if one run a day had, then build Silver and Gold once; one row per run.
+
+    Each row is stamped with the run of the day on which it first landed. The marts have
+    no run of their own and take the one that stored most of the accepted orders. A run
+    that stopped is simply started again: days that ``store`` holds are not read again,
+    and the layers above are written anew.
     """
-    if run_id:
-        return run_id
-    orders = publisher.table("silver", "silver_orders")
-    if orders is None:
-        raise RuntimeError("no run id given and no published Silver to take one from")
-    row = orders.agg(F.mode("pipeline_run_id", deterministic=True).alias("run_id")).first()
-    return row["run_id"]
+    store.add_landed(raw_dir)
+    wh = Warehouse(spark, raw_dir, None, root=f"{store.root}/layers/{uuid.uuid4().hex[:8]}", bronze_store=store)
+    stamps = wh.source_rows("orders").select("raw_record_id", "pipeline_run_id")
+    orders = accepted(wh.classified("orders")).select("raw_record_id").join(stamps, "raw_record_id")
+    wh.run_id = most_frequent_run(orders)
+    wh.build_all()
+
+    run = F.concat(F.lit("run-"), F.date_format("run_date", "yyyy-MM-dd"))
+    runs = store.ledger().select(F.to_date("landed_at_utc").alias("run_date")).distinct().withColumn("pipeline_run_id", run)
+    stored = wh.bronze().groupBy("pipeline_run_id").agg(F.count("*").alias("bronze_rows"))
+    kept = orders.groupBy("pipeline_run_id").agg(F.count("*").alias("silver_orders"))
+    stamped = wh.mart("order_360").select("pipeline_run_id").distinct().withColumn("stamps_gold", F.lit(True))
+    for part in (stored, kept, stamped):
+        runs = runs.join(part, "pipeline_run_id", "left")
+    runs = runs.na.fill({"bronze_rows": 0, "silver_orders": 0, "stamps_gold": False})
+    return runs.select("pipeline_run_id", "run_date", "bronze_rows", "silver_orders", "stamps_gold")
 
 
 def gold_refresh(wh: Warehouse, publisher: Publisher) -> DataFrame:
@@ -184,13 +200,7 @@ def daily_refresh(spark: SparkSession, raw_dir: str, run_id: str) -> DataFrame:
     """
     publisher = Publisher.for_input(spark, raw_dir)
     attempt = f"{spark.sparkContext.applicationId}-{uuid.uuid4().hex[:8]}"
-    wh = Warehouse(
-        spark,
-        raw_dir,
-        run_id,
-        root=f"{publisher.root}/runs/{run_id}/{attempt}",
-        bronze_dir=f"{publisher.root}/bronze",
-    )
+    wh = Warehouse(spark, raw_dir, run_id, root=f"{publisher.root}/runs/{run_id}/{attempt}")
     Q.raise_on_fail(
         check_source_files(read_all_records(spark, raw_dir)).withColumn(
             "status", F.when(F.col("status") == "MISSING", "FAIL").otherwise("PASS")

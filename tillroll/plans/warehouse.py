@@ -24,7 +24,8 @@ from tillroll.plans import gold as G
 from tillroll.plans import silver as S
 from tillroll.session import prepare_session, store_root
 from tillroll.sources import bronze as B
-from tillroll.sources.landing import SOURCE_BY_ENTITY, read_all_records
+from tillroll.sources.bronze_store import BronzeStore
+from tillroll.sources.landing import SOURCE_BY_ENTITY, landing_state
 
 DEFAULT_RUN_ID = "adhoc"
 
@@ -47,10 +48,10 @@ class Warehouse:
         self,
         spark: SparkSession,
         raw_dir: str,
-        run_id: str = DEFAULT_RUN_ID,
+        run_id: str | None = DEFAULT_RUN_ID,
         clock: dt.datetime | None = None,
         root: str | None = None,
-        bronze_dir: str | None = None,
+        bronze_store: BronzeStore | None = None,
         landed_before: dt.datetime | None = None,
     ):
         self.spark = prepare_session(spark)
@@ -59,7 +60,7 @@ class Warehouse:
         now = clock or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
         self.clock = now if now.tzinfo else now.replace(tzinfo=dt.timezone.utc)
         self.root = root or f"{store_root(spark, raw_dir)}/{run_id}"
-        self._bronze_dir = bronze_dir or f"{self.root}/bronze"
+        self._bronze_store = bronze_store or BronzeStore.for_input(spark, raw_dir)
         self.landed_before = landed_before
         self._tables: dict[str, DataFrame] = {}
         self._locks: dict[str, threading.Lock] = {}
@@ -67,11 +68,12 @@ class Warehouse:
 
     @classmethod
     def open(cls, spark: SparkSession, raw_dir: str, run_id: str = DEFAULT_RUN_ID) -> Warehouse:
-        """The warehouse of this application for ``raw_dir`` and ``run_id``, built on first use."""
-        key = (spark.sparkContext.applicationId, raw_dir.rstrip("/"), run_id)
+        """This application's warehouse for what ``raw_dir`` holds now, built on first use."""
+        state = landing_state(spark, raw_dir)
+        key = (spark.sparkContext.applicationId, raw_dir.rstrip("/"), run_id, state)
         with cls._open_guard:
             if key not in cls._open:
-                cls._open[key] = cls(spark, raw_dir, run_id)
+                cls._open[key] = cls(spark, raw_dir, run_id, root=f"{store_root(spark, raw_dir)}/{run_id}/{state}")
             prepare_session(spark)
             return cls._open[key]
 
@@ -111,22 +113,19 @@ class Warehouse:
         return F.lit(self.clock).cast("timestamp")
 
     # -- Bronze ----------------------------------------------------------
-    def bronze_path(self) -> str:
-        return self._bronze_dir
-
     def _lock(self, name: str) -> threading.Lock:
         with self._locks_guard:
             return self._locks.setdefault(name, threading.Lock())
 
     def bronze(self) -> DataFrame:
-        """Bronze over every landed record (incremental append into this store)."""
+        """Bronze over every landed record: the lasting table, after taking in what is new."""
         with self._lock("bronze"):
             if "bronze" not in self._tables:
-                landed = read_all_records(self.spark, self.raw_dir)
+                self._bronze_store.add_landed(self.raw_dir, self.run_id)
+                rows = self._bronze_store.records(whole_files=False).select(*B.BRONZE_COLUMNS, B.PARTITION_COLUMN)
                 if self.landed_before is not None:
-                    landed = landed.where(F.col("landed_at_utc") < F.lit(self.landed_before))
-                B.append_bronze(self.spark, landed, self.bronze_path(), self.run_id)
-                self._tables["bronze"] = self.spark.read.parquet(self.bronze_path())
+                    rows = rows.where(F.col("ingested_at_utc") < F.lit(self.landed_before))
+                self._tables["bronze"] = rows
         return self._tables["bronze"]
 
     def source_rows(self, entity: str) -> DataFrame:

@@ -54,9 +54,12 @@ def shared_dir(spark: SparkSession) -> str:
     return conf_dir.rstrip("/")
 
 
+def input_digest(raw_dir: str) -> str:
+    """A short name for an input folder, the same in every session."""
+    where = raw_dir if "://" in raw_dir else os.path.abspath(raw_dir)
+    return hashlib.sha256(where.rstrip("/").encode()).hexdigest()[:12]
+
+
 def store_root(spark: SparkSession, raw_dir: str) -> str:
     """Folder for one application's materialised layers over one input folder."""
-    app = spark.sparkContext.applicationId
-    where = raw_dir if "://" in raw_dir else os.path.abspath(raw_dir)
-    digest = hashlib.sha256(where.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/tillroll/{app}/{digest}"
+    return f"{shared_dir(spark)}/tillroll/{spark.sparkContext.applicationId}/{input_digest(raw_dir)}"

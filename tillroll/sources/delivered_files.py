@@ -12,13 +12,12 @@ import json
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.json_text import array_items
 from tillroll.functions.records import canonical_json, record_checksum, source_name, source_record_id
 from tillroll.shipping import ship_package
-from tillroll.sources.bronze import append_bronze
 from tillroll.sources.landing import SOURCES
 
 _RECORDS = "source_file string, source_row_number bigint, landed_at_utc timestamp, record string"
@@ -73,9 +72,8 @@ def file_records(files: DataFrame) -> DataFrame:
     return spread.mapInArrow(read, _RECORDS)
 
 
-def ingest_files(spark: SparkSession, records: DataFrame, bronze_path: str, run_id: str) -> DataFrame:
-    """Append the records of whole files to Bronze and report them, together with every broken file."""
-    append_bronze(spark, records.where("source_row_number > 0"), bronze_path, run_id)
+def file_report(records: DataFrame) -> DataFrame:
+    """The records of whole files in Bronze's terms, together with every broken file."""
     payload = canonical_json(F.col("record"))
     return records.select(
         "source_file",

@@ -84,6 +84,16 @@ def read_landing(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
     return spark.read.schema(landing_schema(table)).parquet(f"{raw_dir.rstrip('/')}/{table}.parquet")
 
 
+def landing_state(spark: SparkSession, raw_dir: str) -> str:
+    """Number and size of the landing tables' files, as text; it differs once anything more has landed."""
+    state = []
+    for table in LANDING_TABLES:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{raw_dir.rstrip('/')}/{table}.parquet")
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(path)
+        state.append(f"{files.getFileCount()}.{files.getLength()}")
+    return "-".join(state)
+
+
 def as_records(df: DataFrame, table: str) -> DataFrame:
     """Lineage plus ``record``: JSON text for every landed row.
 
