@@ -23,6 +23,7 @@ from tillroll.plans import gold as G
 from tillroll.plans import journeys as J
 from tillroll.plans import quality as Q
 from tillroll.plans import refresh as R
+from tillroll.plans.changes import MartUpdate
 from tillroll.plans.warehouse import DEFAULT_RUN_ID, SILVER_TABLES, Warehouse
 from tillroll.sources import bronze as B
 from tillroll.session import prepare_session, store_root
@@ -30,7 +31,7 @@ from tillroll.sources import delivered_files
 from tillroll.sources.files import check_source_files as _check_source_files
 from tillroll.sources.files import verify_manifest as _verify_manifest
 from tillroll.sources.bronze_store import BronzeStore
-from tillroll.sources.landing import JSON_TABLES, landing_state, read_all_records, read_landing
+from tillroll.sources.landing import JSON_TABLES, LANDING_TABLES, landing_state, read_all_records, read_landing
 
 _done: dict[tuple, DataFrame] = {}
 _lock = threading.Lock()
@@ -413,6 +414,31 @@ def delivery_lateness(spark: SparkSession, raw_dir: str) -> DataFrame:
     return D.delivery_lateness(read_landing(spark, raw_dir, "event_records"), read_landing(spark, raw_dir, "order_records"))
 
 
+def _last_landing(spark: SparkSession, raw_dir: str) -> dt.date:
+    """The last UTC date on which anything landed."""
+    landed = [read_landing(spark, raw_dir, t).agg(F.max(F.to_date("landed_at_utc"))).first()[0] for t in LANDING_TABLES]
+    return max((d for d in landed if d), default=dt.date(1970, 1, 1))
+
+
+def _midnight(day: dt.date) -> dt.datetime:
+    return dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+
+
+def gold_changes(spark: SparkSession, raw_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Mart rows that the deliveries of ``as_of`` (default: the last landing day) add, remove or change."""
+    prepare_session(spark)
+    day = as_of or _last_landing(spark, raw_dir)
+
+    def update() -> DataFrame:
+        root = f"{store_root(spark, raw_dir)}/{landing_state(spark, raw_dir)}"
+        states = [Warehouse(spark, raw_dir, root=f"{root}/until-{d}", landed_before=_midnight(d)) for d in (day, day + dt.timedelta(days=1))]
+        changed = MartUpdate(*states)
+        changed.run()
+        return changed.changes()
+
+    return _once(spark, raw_dir, f"changes-{day}", update)
+
+
 def restated_order_days(spark: SparkSession, raw_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """How orders and revenue of past days have changed since ``as_of`` (default: 30 days before the last landing)."""
     now = warehouse(spark, raw_dir)
