@@ -21,17 +21,20 @@ from tillroll.plans import analytics as A
 from tillroll.plans import deliveries as D
 from tillroll.plans import gold as G
 from tillroll.plans import journeys as J
+from tillroll.plans import named_marts
+from tillroll.plans import planning as P
 from tillroll.plans import quality as Q
 from tillroll.plans import refresh as R
+from tillroll.plans import silver as S
 from tillroll.plans.changes import MartUpdate
 from tillroll.plans.warehouse import DEFAULT_RUN_ID, SILVER_TABLES, Warehouse
 from tillroll.sources import bronze as B
-from tillroll.session import prepare_session, store_root
+from tillroll.session import prepare_session, shared_dir, store_root
 from tillroll.sources import delivered_files
 from tillroll.sources.files import check_source_files as _check_source_files
 from tillroll.sources.files import verify_manifest as _verify_manifest
 from tillroll.sources.bronze_store import BronzeStore
-from tillroll.sources.landing import JSON_TABLES, LANDING_TABLES, landing_state, read_all_records, read_landing
+from tillroll.sources.landing import DISPATCH_HEADER, JSON_TABLES, LANDING_TABLES, landing_state, read_all_records, read_landing
 
 _done: dict[tuple, DataFrame] = {}
 _lock = threading.Lock()
@@ -216,6 +219,13 @@ def duplicate_key_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     return Q.duplicate_key_report(tables)
 
 
+def gold_schema(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Publish the marts under their SQL names (``gold.order_360`` and so on) and list their columns."""
+    marts = R.build_marts(warehouse(spark, raw_dir))
+    named_marts.publish_named(spark, marts, f"{shared_dir(spark)}/tillroll/named-marts")
+    return named_marts.gold_schema(spark)
+
+
 def column_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Profile of all five marts: row count and role per mart and column."""
     wh = warehouse(spark, raw_dir)
@@ -369,6 +379,44 @@ def customer_profile_as_of(spark: SparkSession, raw_dir: str) -> DataFrame:
     return J.customer_profile_as_of(wh.silver_table("silver_orders"), wh.silver_table("silver_customer_profiles"))
 
 
+def promotion_uplift(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = warehouse(spark, raw_dir)
+    return J.promotion_uplift(wh.mart("order_360"), wh.silver_table("silver_promotions"), wh.silver_table("silver_order_promotions"))
+
+
+def return_reasons(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = warehouse(spark, raw_dir)
+    tables = ["silver_order_items", "silver_product_categories", "silver_return_events", "silver_support_events"]
+    return J.return_reasons(wh.mart("order_360"), *[wh.silver_table(t) for t in tables])
+
+
+def campaign_reach(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return J.campaign_reach(warehouse(spark, raw_dir).silver_table("silver_web_events"))
+
+
+# -- Stock and demand ------------------------------------------------------------
+def cleaned_dispatches(wh: Warehouse) -> DataFrame:
+    """All dispatch records, typed and judged; rejected ones are stored with their reason."""
+    landed = wh.spark.read.parquet(f"{wh.raw_dir}/dispatch_rows.parquet")
+    record = F.to_json(F.struct(*DISPATCH_HEADER), {"ignoreNullFields": "false"}).alias("record")
+    rows = B.bronze_records(landed.select("source_file", "source_row_number", "landed_at_utc", record), wh.run_id)
+    judged = wh.stored("classified/dispatches", lambda: S.classify(rows, P.DISPATCHES, wh.parent_keys))
+    wh.stored("silver/rejected_dispatches", lambda: S.rejected_rows(judged, P.DISPATCHES, wh.clock_lit()))
+    return judged
+
+
+def inventory_cover(spark: SparkSession, raw_dir: str, days: int = 28) -> DataFrame:
+    """For how many days the stock of each location lasts."""
+    wh = warehouse(spark, raw_dir)
+    sent = S.accepted_table(cleaned_dispatches(wh), P.DISPATCHES)
+    return P.inventory_cover(wh.silver_table("silver_inventory_snapshots"), sent, days)
+
+
+def demand_forecast(spark: SparkSession, raw_dir: str, cut_date: dt.date | None = None) -> DataFrame:
+    """Units that each product will sell on each of the two weeks after ``cut_date``."""
+    return P.demand_forecast(warehouse(spark, raw_dir).order_line_allocation(), cut_date)
+
+
 # -- Deliveries ------------------------------------------------------------------
 def verify_manifest(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each delivered or listed file, and whether its digest is the one that the sender lists."""
@@ -439,6 +487,12 @@ def gold_changes(spark: SparkSession, raw_dir: str, as_of: dt.date | None = None
     return _once(spark, raw_dir, f"changes-{day}", update)
 
 
+def order_status_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How long each order stayed in each status."""
+    wh = warehouse(spark, raw_dir)
+    return D.order_status_history(wh.typed("orders"), wh.silver_table("silver_orders"))
+
+
 def restated_order_days(spark: SparkSession, raw_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """How orders and revenue of past days have changed since ``as_of`` (default: 30 days before the last landing)."""
     now = warehouse(spark, raw_dir)

@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tillroll.functions.json_text import with_json_fault
 from tillroll.functions.parse import parse_timestamp_utc
@@ -67,3 +68,24 @@ def restated_days(then: DataFrame, now: DataFrame, before: str) -> DataFrame:
         total("r_now").alias("net_revenue_now"),
         F.count_if(F.col("then").isNull() | F.col("now").isNull() | ~F.col("r_then").eqNullSafe(F.col("r_now"))).alias("changed_orders"),
     )
+
+
+def order_status_history(copies: DataFrame, orders: DataFrame) -> DataFrame:
+    """How long each of ``orders`` stayed in each status, from all typed ``copies`` of its record.
+
+    Of copies with the same update time, the one counts that the current orders would
+    take. Neighbouring copies with one status form a period; the last one is open.
+    """
+    known = copies.where("status is not null and updated_at_utc is not null").join(orders.select("order_id"), "order_id", "left_semi")
+    preferred = F.struct(-F.unix_micros("bronze_ingested_at_utc"), "source_file", -F.col("source_row_number"))
+    updates = known.groupBy("order_id", "updated_at_utc").agg(F.min_by("status", preferred).alias("status"))
+    in_time = Window.partitionBy("order_id").orderBy("updated_at_utc")
+    turns = updates.withColumn("before", F.lag("status").over(in_time)).where("before is null or before <> status")
+    periods = turns.select(
+        "order_id",
+        F.row_number().over(in_time).alias("period_number"),
+        "status",
+        F.col("updated_at_utc").alias("from_utc"),
+        F.lead("updated_at_utc").over(in_time).alias("to_utc"),
+    )
+    return periods.withColumn("hours", (F.unix_micros("to_utc") - F.unix_micros("from_utc")) / F.lit(3_600_000_000.0))

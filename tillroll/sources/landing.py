@@ -37,6 +37,9 @@ CSV_HEADERS = {
 
 LANDING_TABLES = JSON_TABLES + list(CSV_HEADERS)
 
+# A further CSV table, which the warehouse's layers don't need.
+DISPATCH_HEADER = ["dispatch_id", "order_item_id", "product_id", "location_id", "dispatched_at_utc", "quantity", "weight_kg"]
+
 
 def landing_schema(table: str) -> T.StructType:
     if table in JSON_TABLES:
