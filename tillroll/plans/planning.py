@@ -55,13 +55,16 @@ def _next_days(rates: DataFrame, cut: dt.date, days: int) -> DataFrame:
 
 
 def _weekday_shares(daily: DataFrame, cut: dt.date, first: dt.date) -> Column:
-    """How much more or less than on other days is sold on each weekday, over whole weeks up to ``cut``."""
+    """How much more or less than on other days is sold on each weekday, over whole weeks up to ``cut``.
+
+    With few units sold, chance makes most of the difference, so it counts for less.
+    """
     weeks = ((cut - first).days + 1) // 7
     start = cut - dt.timedelta(days=7 * weeks)
     sold = daily.where((F.col("metric_date") <= F.lit(cut)) & (F.col("metric_date") > F.lit(start)))
     units = {r.d: float(r.u) for r in sold.groupBy(F.weekday("metric_date").alias("d")).agg(F.sum("units").alias("u")).collect()}
     mean = sum(units.values()) / 7
-    shares = [(units.get(d, 0.0) / mean) if weeks and mean else 1.0 for d in range(7)]
+    shares = [1 + (units.get(d, 0.0) / mean - 1) * mean / (mean + 500) if mean else 1.0 for d in range(7)]
     return F.element_at(F.array(*[F.lit(x) for x in shares]), F.weekday("forecast_date") + 1)
 
 
@@ -89,8 +92,8 @@ def demand_forecast(lines: DataFrame, cut_date: dt.date | None = None, days: int
     def with_actual(ahead: DataFrame) -> DataFrame:
         return ahead.join(daily.withColumnRenamed("metric_date", "forecast_date"), ["product_id", "forecast_date"], "left")
 
-    # Least squares over all products and trials; drawn a little towards the recent mean alone.
-    squares, products = np.eye(3), np.array([1.0, 0.0, 0.0])
+    # Least squares over all products and trials; without much history, all three means count about alike.
+    squares, products = 20 * np.eye(3), 20 * np.array([0.3, 0.4, 0.3])
     for k in range(1, trials + 1):
         at = cut - dt.timedelta(days=days * k)
         if (at - first).days < 27:
