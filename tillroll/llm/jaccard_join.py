@@ -32,11 +32,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import add_columns, as_texts, text_slices
+from tillroll.llm.bit_field import bit_field, holds
 from tillroll.llm.components import connected_components
 from tillroll.llm.stored import broadcast_if_small, store
 from tillroll.llm.words import shingle_sets
 from tillroll.shipping import ship_package
 
+_FIELD_BITS = 27  # 16 MB
 _SIZES_FIT = "4 * least(m, n) >= 3 * greatest(m, n)"
 
 
@@ -78,6 +80,23 @@ def _with_sets(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     return add_columns(docs, "text", "n long, digest binary, keys array<long>", describe).drop("text")
 
 
+def _postings(sets: DataFrame, field: np.ndarray) -> DataFrame:
+    """``(node, n, place, h)`` for the shingles in ``keys`` of ``sets (node, n, keys)`` that ``field`` may hold."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column("keys")
+            hashes = keys.flatten()
+            sizes = keys.value_lengths().to_numpy()
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            place = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            kept = np.flatnonzero(holds(field, hashes.to_numpy().view(np.uint64)))
+            columns = [batch.column(c).take(pa.array(row[kept])) for c in ("node", "n")]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(place[kept]), hashes.take(pa.array(kept))], ["node", "n", "place", "h"])
+
+    return sets.mapInArrow(run, "node long, n long, place long, h long")
+
+
 def _overlaps(pairs: DataFrame) -> DataFrame:
     """Keep the pairs of ``(a, b, text, other)`` that share enough shingles."""
 
@@ -132,10 +151,13 @@ def _meet_other_groups(lists: DataFrame, groups: DataFrame) -> DataFrame:
     """
     named = lists.join(groups, "node", "left").select("h", "node", "n", "place", F.coalesce("component", "node").alias("g"))
     named = store(named, "lists")
-    present = named.select("h", "g").distinct()
+    # What a group can reach at best decides whether its members are paired at all.
+    present = named.groupBy("h", "g").agg(F.max(F.col("n") - F.col("place")).alias("rest"), F.min("n").alias("least"))
     split = present.groupBy("h").count().where("count > 1").select("h")
     present = present.join(split, "h")
-    apart = present.join(present.select("h", F.col("g").alias("g2")), "h").where("g < g2")
+    others = present.select("h", F.col("g").alias("g2"), F.col("rest").alias("rest2"), F.col("least").alias("least2"))
+    within_reach = "g < g2 and 7 * least(rest, rest2) >= 3 * (least + least2)"
+    apart = present.join(others, "h").where(within_reach).select("h", "g", "g2")
     enough_left = "7 * least(n - place, m - place2) >= 3 * (m + n)"
     one = apart.join(named, ["h", "g"]).select("h", "g2", "node", "n", "place")
     two = named.select("h", F.col("g").alias("g2"), F.col("node").alias("other"), F.col("n").alias("m"), F.col("place").alias("place2"))
@@ -175,9 +197,11 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     copies = filled.select("id", "n", "digest").join(nodes, ["n", "digest"]).where("id <> node")
     copies = store(copies.select("id", "digest", "node").distinct(), "copies")
     first = filled.join(broadcast_if_small(copies), ["id", "digest"], "left_anti")
-    postings = first.select(F.col("id").alias("node"), "n", F.posexplode("keys").alias("place", "h"))
-    shared = postings.groupBy("h").count().where("count > 1").select("h")
-    lists = store(postings.join(shared, "h"), "lists")
+    # Most shingles occur once. They are sorted out by a bit field, before whole rows are shuffled.
+    counted = first.select(F.explode("keys").alias("h")).groupBy("h").count().where("count > 1")
+    shared = store(counted.select("h"), "shared")
+    keyed = first.select(F.col("id").alias("node"), "n", "keys")
+    lists = store(_postings(keyed, bit_field(shared, _FIELD_BITS)).join(shared, "h"), "lists")
 
     texts = texts.where("id is not null")
     met = store(_meet_common_partners(lists), "pairs")

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import as_texts, text_bytes, text_offsets, text_slices
+from tillroll.llm.bit_field import bit_field, holds
 from tillroll.llm.stored import store
 from tillroll.llm.words import mix, read_words
 from tillroll.shipping import ship_package
@@ -60,11 +61,11 @@ class _Texts:
         at = at[self.piece[at] == self.piece[at + length - 1]]
         if length > 1:
             for shift in (0, 1):
-                at = at[_marked(fields[length - 2], self._hash(at + shift, length - 1))]
+                at = at[holds(fields[length - 2], self._hash(at + shift, length - 1))]
         hashes = self._hash(at, length)
         if length > len(fields):
             return at, hashes
-        often = _marked(fields[length - 1], hashes)
+        often = holds(fields[length - 1], hashes)
         return at[often], hashes[often]
 
     def _hash(self, at: np.ndarray, length: int) -> np.ndarray:
@@ -78,11 +79,6 @@ class _Texts:
         return b" ".join(self.data[self.begins[at] : self.ends[at + length - 1]].tobytes().split())
 
 
-def _marked(field: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    place = hashes >> np.uint64(64 - _BITS)
-    return (field[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
-
-
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Texts, list[str]]]:
     for batch in batches:
         for part in text_slices(batch, "text", _SLICE):
@@ -99,12 +95,7 @@ def _frequent_field(texts: DataFrame, length: int, fields: list[np.ndarray], lea
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)], ["h", "k"])
 
     often = texts.mapInArrow(run, "h long, k long").groupBy("h").agg(F.sum("k").alias("k")).where(F.col("k") >= least)
-    place = f"shiftright(h, {_COUNTED_BITS - _BITS})"
-    bits = often.selectExpr(f"shiftright({place}, 6) as at", f"shiftleft(1L, cast({place} & 63 as int)) as bit")
-    found = bits.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()  # at most one row for 64 bits of the field
-    field = np.zeros(1 << (_BITS - 6), np.uint64)
-    field[found.column("at").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
-    return field
+    return bit_field(often.select(F.shiftleft("h", 64 - _COUNTED_BITS).alias("h")), _BITS)
 
 
 def phrase_counts(texts: DataFrame, least: int) -> DataFrame:
