@@ -121,6 +121,16 @@ def most_frequent_run(orders: DataFrame) -> str | None:
     return None if top is None else top["pipeline_run_id"]
 
 
+def resolve_run_id(publisher: Publisher, run_id: str | None) -> str | None:
+    """The given run id, or else that of most published Silver orders."""
+    if run_id:
+        return run_id
+    orders = publisher.table("silver", "silver_orders")
+    if orders is None:
+        raise RuntimeError("no run id given and no published Silver to take one from")
+    return most_frequent_run(orders)
+
+
 def backfill_runs(spark: SparkSession, raw_dir: str, store: BronzeStore) -> DataFrame:
     """Store the whole history as if one run a day had, then build Silver and Gold once; one row per run.
 
@@ -152,9 +162,10 @@ def gold_refresh(wh: Warehouse, publisher: Publisher) -> DataFrame:
     if publisher.current("silver") is None:
         silver_refresh(wh, publisher)
     source = PublishedSilver(wh, publisher)
+    source.run_id = resolve_run_id(publisher, wh.run_id)
     marts = build_marts(source)
     Q.raise_on_fail(Q.gold_quality_gate(marts, source.silver_table("silver_orders")), "gold_quality_gate")
-    version = publisher.publish("gold", marts, wh.run_id)
+    version = publisher.publish("gold", marts, source.run_id)
     return _counts({m: wh.spark.read.parquet(f"{version}/{m}") for m in marts})
 
 
