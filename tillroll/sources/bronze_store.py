@@ -94,9 +94,10 @@ class BronzeStore:
             rows = bronze_records(landed.where("source_row_number > 0"), run_id or "")
             if run_id is None:
                 rows = rows.withColumn("pipeline_run_id", F.concat(F.lit("run-"), F.date_format("ingested_at_utc", "yyyy-MM-dd")))
-            known = self.records().join(found.select("source_file").distinct(), "source_file", "left_semi")
-            fresh = rows.join(known.select(*ROW_IDENTITY), ROW_IDENTITY, "left_anti").withColumn("whole_file", F.lit(whole_files))
-            fresh.write.partitionBy(PARTITION_COLUMN).parquet(f"{self.root}/bronze/batch={batch}")
+            if not self.ledger().isEmpty():  # else there is nothing to compare with
+                known = self.records().join(found.select("source_file").distinct(), "source_file", "left_semi")
+                rows = rows.join(known.select(*ROW_IDENTITY), ROW_IDENTITY, "left_anti")
+            rows.withColumn("whole_file", F.lit(whole_files)).write.partitionBy(PARTITION_COLUMN).parquet(f"{self.root}/bronze/batch={batch}")
 
             stored = self.spark.read.schema(_BRONZE).parquet(f"{self.root}/bronze/batch={batch}")
             added = stored.groupBy("source_file", F.col("ingested_at_utc").alias("landed_at_utc")).agg(F.count("*").alias("new_records"))
