@@ -31,8 +31,8 @@ from tillroll.shipping import ship_package
 LONGEST = 4
 UNKNOWN_LANGUAGE = "und"
 _BITS = 26  # of the bit field of each length: 8 MB
-_COUNTED_BITS = 40  # of each hash, to keep the shuffled rows small
-_SLICE = 4 << 20
+_PART_BITS, _REST_BITS = 12, 28  # of each hash, which travels as its part's number and the rest
+_SLICE, _MERGED = 4 << 20, 4_000_000  # bytes of text read at once; hashes that a task holds before it passes them on
 
 # A-Z as a-z; the marks that end a piece become line breaks, which no word holds.
 _CLEAN = np.arange(256, dtype=np.uint8)
@@ -86,16 +86,49 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Texts, list[st
             yield _Texts(as_texts(part.column("text")), languages), languages
 
 
+def _merged(found: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct hashes, ascending, and their counts, merged over as many slices as ``_MERGED`` allows."""
+    held, sizes, many = [], [], 0
+    for hashes in found:
+        distinct, counts = np.unique(hashes, return_counts=True)
+        held.append(distinct)
+        sizes.append(counts)
+        many += len(distinct)
+        if many >= _MERGED:
+            yield _added_up(held, sizes)
+            held, sizes, many = [], [], 0
+    if many:
+        yield _added_up(held, sizes)
+
+
+def _added_up(held: list[np.ndarray], sizes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    hashes, counts = np.concatenate(held), np.concatenate(sizes)
+    order = np.argsort(hashes, kind="stable")
+    hashes, counts = hashes[order], counts[order]
+    first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+    return hashes[first], np.add.reduceat(counts, first)
+
+
 def _frequent_field(texts: DataFrame, length: int, fields: list[np.ndarray], least: int) -> np.ndarray:
-    """A bit field that marks the phrases of ``length`` words that occur ``least`` times."""
+    """A bit field that marks the phrases of ``length`` words that occur ``least`` times.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, _ in _slices(batches):
-            hashes, counts = np.unique(words.phrases(length, fields)[1] >> np.uint64(64 - _COUNTED_BITS), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)], ["h", "k"])
+    Hashes are shuffled as arrays, one for each part of their range, which takes far
+    less room than a row each. A part's hashes are added up where its arrays arrive.
+    """
 
-    often = texts.mapInArrow(run, "h long, k long").groupBy("h").agg(F.sum("k").alias("k")).where(F.col("k") >= least)
-    return bit_field(often.select(F.shiftleft("h", 64 - _COUNTED_BITS).alias("h")), _BITS)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shift = np.uint64(64 - _PART_BITS - _REST_BITS)
+        for hashes, counts in _merged(words.phrases(length, fields)[1] >> shift for words, _ in _slices(batches)):
+            parts, first = np.unique(hashes >> np.uint64(_REST_BITS), return_index=True)
+            ends = pa.array(np.append(first, len(hashes)), pa.int32())
+            rest = pa.array((hashes & np.uint64((1 << _REST_BITS) - 1)).astype(np.int32))
+            columns = [pa.array(parts.astype(np.int32)), *(pa.ListArray.from_arrays(ends, x) for x in (rest, pa.array(counts)))]
+            yield pa.RecordBatch.from_arrays(columns, ["part", "rest", "k"])
+
+    packed = texts.mapInArrow(run, "part int, rest array<int>, k array<long>").repartition("part")
+    counted = packed.selectExpr("part", "inline(arrays_zip(rest, k))").groupBy("part", "rest").agg(F.sum("k").alias("k"))
+    whole = f"shiftleft(shiftleft(cast(part as long), {_REST_BITS}) | rest, {64 - _PART_BITS - _REST_BITS}) as h"
+    return bit_field(counted.where(F.col("k") >= least).selectExpr(whole), _BITS)
 
 
 def phrase_counts(texts: DataFrame, least: int) -> DataFrame:
