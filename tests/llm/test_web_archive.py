@@ -5,6 +5,8 @@ import gzip
 import hashlib
 import os
 
+from pyspark.sql import functions as F
+
 from tillroll.llm import web_archive
 from tillroll.llm.stored import new_folder
 
@@ -23,7 +25,9 @@ def test_round_trip_and_lookup(spark, monkeypatch):
     folder = new_folder(spark, "test-archive")
     monkeypatch.setattr(web_archive, "BLOCK_CAPTURES", 20)
     directory = web_archive.write_archive(pages, folder)
-    got = web_archive.read_archive(directory, folder).collect()
+    records = web_archive.read_archive(directory, folder)
+    assert records.select(F.spark_partition_id()).distinct().count() > 1  # many tasks read, however small the index is
+    got = records.collect()
     first = {}
     for i, _, html in PAGES:
         if i is not None:

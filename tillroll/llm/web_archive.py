@@ -189,7 +189,9 @@ def read_archive(directory: DataFrame, folder: str) -> DataFrame:
                     rows = [_parse(gzip.decompress(data[c[3] - first[3] : c[3] - first[3] + c[4]])) for c in captures[k : k + 250]]
                     yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(zip(*rows, strict=True), types, strict=True)], names)
 
-    spread = directory.select("index_file", "start", "size").repartition("index_file", "start")
+    # The directory is tiny next to the archives, so the number of reading tasks can't be left to its size.
+    tasks = int(directory.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = directory.select("index_file", "start", "size").repartition(tasks, "index_file", "start")
     return spread.mapInArrow(read, _RECORDS)
 
 
