@@ -34,6 +34,15 @@ def test_flow_with_other_costs_matches_brute_force():
         assert (flow * cost).sum() == min(sum(cost[i, j] for i, j in zip(units, w)) for w in ways)
 
 
+def test_a_thousand_shards():
+    rng = np.random.default_rng(4)
+    sizes = rng.integers(0, 10**12, 1000)
+    room = np.full(1000, -(-int(sizes.sum()) // 1000))
+    flow = fewest_moves(sizes.tolist(), room.tolist())
+    assert (flow >= 0).all() and (flow.sum(axis=1) == sizes).all() and (flow.sum(axis=0) <= room).all()
+    assert np.trace(flow) == np.minimum(sizes, room).sum()
+
+
 def test_too_small():
     with pytest.raises(ValueError):
         fewest_moves([5, 5], [4, 4])

@@ -25,36 +25,54 @@ BLOCK_BYTES, BLOCKS_PER_SHARD = 128 << 20, 128
 def fewest_moves(sizes: list[int], capacities: list[int], cost: np.ndarray | None = None) -> np.ndarray:
     """Bytes to send from each old shard to each new one, at the least total cost.
 
-    Successive shortest paths: each round finds the cheapest way from a shard
-    with bytes left to one with room, possibly by taking back earlier transfers.
     ``capacities`` must hold all bytes. Without ``cost``, staying is free and any
-    move costs 1 a byte.
+    move costs 1 a byte. Then every shard keeps what it has room for, and only the
+    surplus of the others has to find a way.
     """
-    left, room = np.array(sizes, object), np.array(capacities, object)
+    left, room = np.array(sizes, np.int64), np.array(capacities, np.int64)
     if left.sum() > room.sum():
         raise ValueError("the new capacities are too small for the data")
-    m, n = len(left), len(room)
-    cost = 1 - np.eye(m, n) if cost is None else cost
-    flow = np.zeros((m, n), object)
+    flow = np.zeros((len(left), len(room)), np.int64)
+    if cost is not None:
+        return _cheapest_ways(left, room, cost)
+    own = np.arange(min(flow.shape))
+    flow[own, own] = np.minimum(left[own], room[own])
+    left, room = left - flow.sum(axis=1), room - flow.sum(axis=0)
+    full, free = np.flatnonzero(left), np.flatnonzero(room)
+    flow[np.ix_(full, free)] += _cheapest_ways(left[full], room[free], np.ones((len(full), len(free))))
+    return flow
+
+
+def _cheapest_ways(left: np.ndarray, room: np.ndarray, cost: np.ndarray) -> np.ndarray:
+    """The flow at the least cost, by successive shortest paths.
+
+    Each round finds the cheapest way from a shard with bytes left to one with
+    room, possibly by taking back earlier transfers.
+    """
+    left, room = left.copy(), room.copy()
+    m, n = cost.shape
+    flow = np.zeros((m, n), np.int64)
     while left.any():
         reach = np.where(left > 0, 0.0, math.inf)  # cheapest way to each old shard, then to each new one
-        came_from, goes_back = [None] * n, [None] * m
         there = np.full(n, math.inf)
-        changed = True
-        while changed:
-            changed = False
-            for i in range(m):
-                for j in range(n):
-                    if reach[i] + cost[i, j] < there[j] - 1e-9:
-                        there[j], came_from[j], changed = reach[i] + cost[i, j], i, True
-                    if flow[i, j] > 0 and there[j] - cost[i, j] < reach[i] - 1e-9:
-                        reach[i], goes_back[i], changed = there[j] - cost[i, j], j, True
-        end = min((j for j in range(n) if room[j] > 0), key=lambda j: there[j])
+        came_from, goes_back = np.full(n, -1), np.full(m, -1)
+        while True:
+            ways = reach[:, None] + cost
+            best = ways.argmin(axis=0)
+            nearer = ways[best, np.arange(n)] < there - 1e-9
+            if not nearer.any():
+                break
+            there[nearer], came_from[nearer] = ways[best, np.arange(n)][nearer], best[nearer]
+            ways = np.where(flow > 0, there - cost, math.inf)
+            best = ways.argmin(axis=1)
+            nearer = ways[np.arange(m), best] < reach - 1e-9
+            reach[nearer], goes_back[nearer] = ways[np.arange(m), best][nearer], best[nearer]
+        end = int(np.where(room > 0, there, math.inf).argmin())
         steps, amount, j = [], room[end], end
         while True:
             i = came_from[j]
             steps.append((i, j, 1))
-            if goes_back[i] is None:
+            if goes_back[i] < 0:
                 break
             j = goes_back[i]
             steps.append((i, j, -1))
