@@ -18,7 +18,7 @@ def test_slopes_match_differences():
     rng = np.random.default_rng(0)
     weights = {k: w.astype(np.float64) * 5 for k, w in network.new_weights(7, 4).items()}
     seen, following = rng.integers(0, 7, (2, 6, 3))
-    state, goes_on = rng.standard_normal((3, 4)), (rng.random((6, 3)) > 0.3).astype(float)
+    state, goes_on = rng.standard_normal((4, 3)), (rng.random((6, 3)) > 0.3).astype(float)
     _, found, _ = network.slopes(weights, seen, following, state, goes_on)
     for name, w in weights.items():
         for _ in range(6):
@@ -60,6 +60,12 @@ def test_counts_are_exact_and_held_out_texts_gain(spark, data_dir):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_partitions_do_not_matter(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("doc_id", "text")
+    one, many = (dict(score_texts(d, F.lit(True)).select("doc_id", "score").collect()) for d in (docs.coalesce(1), docs.repartition(6)))
+    assert one.keys() == many.keys() and all(math.isclose(one[i], many[i], rel_tol=1e-4) for i in one)
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
     got = score_texts(docs, F.lit(False)).collect()

@@ -7,8 +7,9 @@ classed by their last letters, which tell languages and parts of speech apart an
 are known for unseen words too.
 
 Counts cover all training texts. The network first learns from a few texts in
-one task; then every partition of the corpus trains its own copy from there on
-all its texts, and the copies are averaged by the words they have seen.
+one task. Then all training texts are dealt into parts by their hashes; each part
+trains its own copy from there, and the copies are averaged by the words they have
+seen. So the model depends on the texts alone, not on how the table is partitioned.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from tillroll.shipping import ship_package
 FREQUENT, ENDINGS, END = 95, 32, 95  # classes: frequent words, the end of a text, endings
 CLASSES = FREQUENT + 1 + ENDINGS
 LOOKED_UP, SLICE, SMOOTH = 200_000, 12 << 20, 0.1
+PART_BYTES = 16 << 20  # of texts for each copy of the network
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 _FOLDED = np.arange(256, dtype=np.int64)
@@ -153,11 +155,15 @@ def score_texts(docs: DataFrame, trains: Column, text: str = "text", first_texts
     """
     training = docs.where(F.coalesce(trains, F.lit(False))).select(F.col(text).alias("text"))
     counts = store(count_words(training), "word-counts")
-    vocabulary = learn_vocabulary(counts, training.count())
+    texts, size = training.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    vocabulary = learn_vocabulary(counts, texts)
     weights = network.new_weights(CLASSES)
     weights["bias"] = np.log(vocabulary.class_shares()).astype(np.float32)  # begins as good as plain counts
-    for texts, rate in ((training.limit(first_texts).coalesce(1), 0.005), (training, 0.001)):
-        weights = train_round(texts, vocabulary, weights, rate)
+    mixed = F.xxhash64("text")
+    first = training.orderBy(mixed).limit(first_texts).coalesce(1)
+    dealt = training.repartition(size // PART_BYTES + 1, mixed, F.octet_length("text")).sortWithinPartitions(mixed)
+    for part, rate in ((first, 0.005), (dealt, 0.001)):
+        weights = train_round(part, vocabulary, weights, rate)
 
     log_counts = np.append(np.log10(vocabulary.counts + SMOOTH), 0.0)  # the last for words not looked up in memory
     log_sizes = np.log10(vocabulary.class_sizes)
