@@ -1,4 +1,4 @@
-"""Gaps in a daily series: keys x days in the observed range, minus what was seen."""
+"""Gaps in a daily series: for each key, the days of the observed range without a row."""
 
 from __future__ import annotations
 
@@ -10,21 +10,12 @@ def calendar_gaps(observed: DataFrame, keys: list[str], date_col: str) -> DataFr
     """Rows (keys..., date_col) for every observed key and every day from the global
     first to the global last observed date on which that key has no row.
 
-    The day list is generated from one (min, max) row, so it is bounded by the
-    span of the data (days, not rows); it is the only side replicated to the
-    key rows. The result is keys x days minus observed rows, an anti-join on
-    the full key, which Spark runs as a shuffle on (keys, date).
+    Each key's own days are gathered as a set, which Spark combines before its only
+    shuffle and which the calendar span bounds, however many rows a key has. Gaps
+    are found within that one row, so keys x days are never shuffled or joined.
+    NULL key parts are values here; a key whose dates are all NULL lacks every day.
     """
-    bounds = observed.agg(F.min(date_col).alias("lo"), F.max(date_col).alias("hi"))
-    days = bounds.filter(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence(F.col("lo"), F.col("hi"))).alias(date_col)
-    )
-    pairs = observed.select(*keys).distinct()
-    expected = pairs.crossJoin(F.broadcast(days))
-    present = observed.select(*[F.col(c).alias(f"_seen_{c}") for c in keys + [date_col]]).distinct()
-    # NULL key parts are values here, so match them null-safely.
-    same = None
-    for c in keys + [date_col]:
-        cond = expected[c].eqNullSafe(present[f"_seen_{c}"])
-        same = cond if same is None else same & cond
-    return expected.join(present, same, "left_anti")
+    bounds = observed.agg(F.min(date_col).alias("_first_day"), F.max(date_col).alias("_last_day"))
+    seen = observed.groupBy(*keys).agg(F.collect_set(date_col).alias("_days"))
+    missing = F.array_except(F.sequence("_first_day", "_last_day"), F.col("_days"))
+    return seen.crossJoin(F.broadcast(bounds)).select(*keys, F.explode(missing).alias(date_col))
