@@ -52,6 +52,17 @@ def text_bytes(texts: pa.Array) -> np.ndarray:
     return np.frombuffer(texts.buffers()[2], np.uint8)[first:last]
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """The names, each with as many underscores before it as ``df`` needs to have no such column."""
+    taken, free = {c.lower() for c in df.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name = "_" + name
+        taken.add(name.lower())
+        free.append(name)
+    return free
+
+
 def add_columns(
     df: DataFrame, text: str, fields: str, compute: Callable[[pa.Array], list], size: int = SLICE_BYTES
 ) -> DataFrame:
@@ -66,8 +77,8 @@ def add_columns(
     kept = [c for c in df.columns if c.lower() not in taken]
     out = StructType([df.schema[c] for c in kept] + added.fields)
     names = out.fieldNames()
-    source = df if text in kept else df.withColumnRenamed(text, "_text")
-    read = text if text in kept else "_text"
+    read = text if text in kept else free_names(df, "_text")[0]
+    source = df.withColumnRenamed(text, read)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -109,4 +109,4 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id",
     """``docs`` without the texts that contain a benchmark item; columns and repeated rows stay as they are."""
     hits = store(contaminated(docs, benchmark, id, text, **options), "contaminated")
     hits = hits.select(F.col(id).alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    return docs.join(hits, F.col(id).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash")), "left_anti")
+    return docs.join(hits, docs[id].eqNullSafe(hits["_id"]) & (F.xxhash64(docs[text]) == hits["_hash"]), "left_anti")

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import add_columns, as_texts, text_slices
+from tillroll.llm.batches import add_columns, as_texts, free_names, text_slices
 from tillroll.llm.bit_field import bit_field, holds
 from tillroll.llm.components import connected_components
 from tillroll.llm.stored import broadcast_if_small, store
@@ -222,14 +222,15 @@ def keep_one_of_each_group(docs: DataFrame, id: str = "doc_id", text: str = "tex
     them rank after the other ids. Of repeated rows one stays. Rows without an id
     and texts without words are in no group and stay. Columns are as they were.
     """
-    counted = docs.groupBy(F.col(id).alias("_id")).agg(F.count("*").alias("_rows"), F.min(F.xxhash64(text)).alias("_first"))
-    repeated = store(counted.where("_rows > 1 and _id is not null").drop("_rows"), "repeated")
-    named = docs.join(broadcast_if_small(repeated), F.col(id) == F.col("_id"), "left")
+    own, many, first, node, dropped = free_names(docs, "_id", "_rows", "_first", "_node", "_gone")
+    counted = docs.groupBy(F.col(id).alias(own)).agg(F.count("*").alias(many), F.min(F.xxhash64(text)).alias(first))
+    repeated = store(counted.where((F.col(many) > 1) & F.col(own).isNotNull()).drop(many), "repeated")
+    named = docs.join(broadcast_if_small(repeated), F.col(id) == F.col(own), "left")
     further = F.xxhash64(id, text).bitwiseOR(F.lit(2**62)).bitwiseAND(F.lit(2**63 - 1))
-    named = named.withColumn("_node", F.when(F.xxhash64(text) != F.col("_first"), further).otherwise(F.col(id).cast("long")))
+    named = named.withColumn(node, F.when(F.xxhash64(text) != F.col(first), further).otherwise(F.col(id).cast("long")))
 
-    groups = near_duplicates(named, "_node", text)
-    gone = store(groups.where("_node <> component_id").select(F.col("_node").alias("_gone")).distinct(), "dropped")
-    kept = named.join(broadcast_if_small(gone), F.col("_node") == F.col("_gone"), "left_anti")
-    once = kept.where("_first is null").union(kept.where("_first is not null").dropDuplicates([id, text]))
-    return once.drop("_id", "_first", "_node")
+    groups = near_duplicates(named, node, text)
+    gone = store(groups.where(F.col(node) != F.col("component_id")).select(F.col(node).alias(dropped)).distinct(), "dropped")
+    kept = named.join(broadcast_if_small(gone), F.col(node) == F.col(dropped), "left_anti")
+    once = kept.where(F.col(first).isNull()).union(kept.where(F.col(first).isNotNull()).dropDuplicates([id, text]))
+    return once.drop(own, first, node)

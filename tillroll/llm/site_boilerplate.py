@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.batches import free_names
 from tillroll.llm.stored import store
 
 # Low enough for the footers of one language or section on a mixed site. Passages
@@ -54,11 +55,12 @@ def drop_boilerplate(
     """
     rows = pages.drop("n_dropped_lines")
     listed = store(boilerplate_lines(rows, site, text, ratio, least_pages), "boilerplate")
-    listed = listed.select(F.col("site").alias("_site"), F.col("lines").alias("_lines"))
-    joined = rows.join(listed, F.col(site).eqNullSafe(F.col("_site")), "left")
-    kept = F.filter(_lines(F.col(text)), lambda x: (F.trim(x) == "") | ~F.array_contains("_lines", _key(x)))
-    joined = joined.withColumn("_kept", F.when(F.col("_lines").isNotNull(), kept))
-    dropped = F.when(F.col("_kept").isNotNull(), F.size(_lines(F.col(text))) - F.size("_kept")).otherwise(0)
-    clean = F.when(dropped > 0, F.array_join("_kept", "\n")).otherwise(F.col(text))
+    own_site, lines, left = free_names(rows, "_site", "_lines", "_kept")
+    listed = listed.select(F.col("site").alias(own_site), F.col("lines").alias(lines))
+    joined = rows.join(listed, F.col(site).eqNullSafe(F.col(own_site)), "left")
+    kept = F.filter(_lines(F.col(text)), lambda x: (F.trim(x) == "") | ~F.array_contains(lines, _key(x)))
+    joined = joined.withColumn(left, F.when(F.col(lines).isNotNull(), kept))
+    dropped = F.when(F.col(left).isNotNull(), F.size(_lines(F.col(text))) - F.size(left)).otherwise(0)
+    clean = F.when(dropped > 0, F.array_join(left, "\n")).otherwise(F.col(text))
     out = [clean.alias(c) if c.lower() == text.lower() else F.col(c) for c in rows.columns]
     return joined.select(*out, dropped.cast("long").alias("n_dropped_lines"))
