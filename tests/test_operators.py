@@ -95,6 +95,31 @@ def test_reference_modes(spark):
     assert pre == {"a": None, "b": None, "c": None, "d": "bad", "e": None, "f": None}
 
 
+def test_comparing_only_repeated_keys_gives_the_same_winners(spark):
+    rows = [(f"r{i}", None if i % 7 == 0 else str(i % 40), T0 + dt.timedelta(hours=i % 5), T0, "f", i) for i in range(60)]
+    df = cleaning.reject_when(_rows(spark, rows), F.col("source_row_number") % 11 == 0, "bad")
+    repeated = cleaning.repeated_keys(df, ["k"])
+    assert 0 < repeated.count() < df.select("k").distinct().count()
+    got = cleaning.dedup_repeated(df, ["k"], "k", "t", repeated)
+    assert sorted(map(str, got.collect())) == sorted(map(str, cleaning.dedup(df, ["k"], "k", "t").collect()))
+
+
+def test_rows_are_not_shuffled_to_find_few_unknown_references(spark, scratch):
+    spark.range(30000).selectExpr("concat('r', id) raw_record_id", "concat('p', id) fk").write.parquet(f"{scratch}/rows")
+    spark.range(1, 30000).selectExpr("concat('p', id) key").write.parquet(f"{scratch}/parents")
+    rows, parents = cleaning.start(spark.read.parquet(f"{scratch}/rows")), spark.read.parquet(f"{scratch}/parents")
+    cleaning.unknown_values(rows, "fk", parents).write.parquet(f"{scratch}/unknown")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")  # the parents are larger
+    try:
+        checked = cleaning.check_reference(rows, "fk", parents, "bad", unknown=spark.read.parquet(f"{scratch}/unknown"))
+        plan = checked._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning" not in plan
+        assert [r.fk for r in cleaning.rejected(checked).collect()] == ["p0"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_latest_state_orders_by_time_then_ingestion_then_id(spark):
     s = dt.timedelta(seconds=1)
     events = spark.createDataFrame(
