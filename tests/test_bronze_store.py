@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll import jobs
+from tillroll.sources.bronze import bronze_records, repeated_positions
 from tillroll.sources.bronze_store import BronzeStore
 from tillroll.sources.landing import LANDING_TABLES, landing_schema
 
@@ -77,3 +78,22 @@ def test_history_as_daily_runs(spark, data_dir):
 def test_history_without_orders(spark, scratch):
     land(spark, scratch, [("1/orders.json", 1, 3, {"order_id": "A"})])
     assert [tuple(r) for r in jobs.backfill_runs(spark, scratch).collect()] == [("run-2026-07-03", dt.date(2026, 7, 3), 1, 0, False)]
+
+
+def test_grouping_only_repeated_positions_gives_the_same_records(spark):
+    """Copies within and between deliveries, an edit, and rows that lie alone; all records are invented."""
+    rows = [
+        ("1/orders.json", 1, at(2), '{"order_id": "A"}'),
+        ("1/orders.json", 1, at(1), '{ "order_id":"A" }'),
+        ("1/orders.json", 2, at(1), '{"order_id": "B"}'),
+        ("1/orders.json", 2, at(2), '{"order_id": "B", "status": "x"}'),
+        ("1/orders.json", 3, at(1), "not JSON"),
+        ("2/orders.json", 1, at(1), '{"order_id": "A"}'),
+        ("2/orders.json", 2, at(1), None),
+    ]
+    landed = spark.createDataFrame(rows, landing_schema("order_records"))
+    repeated = spark.createDataFrame(repeated_positions(landed).collect(), "_position int")
+    assert repeated.count() == 2
+    got, expected = bronze_records(landed, "r", repeated), bronze_records(landed, "r")
+    assert got.columns == expected.columns and got.count() == 6
+    assert set(got.collect()) == set(expected.collect())
