@@ -8,6 +8,7 @@ import shutil
 
 import pytest
 
+from tillroll.sources import bronze
 from tillroll.streaming.incremental import IncrementalSilver
 
 ENTITIES = ["cities", "sales_channels", "stores", "customers", "orders", "payment_events"]
@@ -77,3 +78,14 @@ def test_replay_after_a_stop_at_any_entity(spark, batches, scratch):
         restarted = IncrementalSilver(spark, f"{scratch}/{last}", "run", ENTITIES)
         restarted.process(batches[1], 1)
         assert tables(restarted) == undisturbed, last
+
+
+def test_a_batch_builds_its_records_once(spark, batches, scratch, monkeypatch):
+    built = []
+    build = bronze.bronze_records
+    monkeypatch.setattr(bronze, "bronze_records", lambda *args: built.append(args) or build(*args))
+    engine = IncrementalSilver(spark, f"{scratch}/once", "run", ["cities"])
+    engine.process(batches[0], 0)
+    engine.process(batches[0], 1)  # the same deliveries again add nothing
+    assert len(built) == 2
+    assert engine.bronze().count() == batches[0].count()
