@@ -9,6 +9,7 @@ import shutil
 import pytest
 
 from tillroll.sources import bronze
+from tillroll.streaming.deliveries import delivery_stream
 from tillroll.streaming.incremental import IncrementalSilver
 
 ENTITIES = ["cities", "sales_channels", "stores", "customers", "orders", "payment_events"]
@@ -89,3 +90,24 @@ def test_a_batch_builds_its_records_once(spark, batches, scratch, monkeypatch):
     engine.process(batches[0], 1)  # the same deliveries again add nothing
     assert len(built) == 2
     assert engine.bronze().count() == batches[0].count()
+
+
+def test_bronze_groups_only_repeated_positions(spark, batches, scratch, monkeypatch):
+    given = []
+    build = bronze.bronze_records
+    monkeypatch.setattr(bronze, "bronze_records", lambda *args: given.append(args[2].count()) or build(*args))
+    copied = batches[0].unionByName(batches[1].limit(1)).unionByName(batches[1].limit(1))
+    for _ in range(2):  # the same deliveries again add nothing
+        bronze.append_bronze(spark, copied, f"{scratch}/bronze", "run")
+    assert given == [1, 1]
+    assert bronze.read_bronze(spark, f"{scratch}/bronze").count() == batches[0].count() + 1
+
+
+def test_a_stream_may_take_all_files_at_once(spark, batches, scratch):
+    sizes = []
+    for batch in batches:
+        batch.repartition(3).write.mode("append").parquet(f"{scratch}/landing")
+        stream = delivery_stream(spark, f"{scratch}/landing", files_per_batch=None)
+        writer = stream.writeStream.foreachBatch(lambda rows, _: sizes.append(rows.count()))
+        writer.option("checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    assert sizes == [batch.count() for batch in batches]
