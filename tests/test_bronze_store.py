@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll import jobs
+from tillroll.session import prepare_session
 from tillroll.sources.bronze import bronze_records, repeated_positions
 from tillroll.sources.bronze_store import BronzeStore
-from tillroll.sources.landing import LANDING_TABLES, landing_schema
+from tillroll.sources.landing import LANDING_TABLES, SOURCES, landing_schema
 
 
 def at(day: int) -> dt.datetime:
@@ -97,3 +98,8 @@ def test_grouping_only_repeated_positions_gives_the_same_records(spark):
     got, expected = bronze_records(landed, "r", repeated), bronze_records(landed, "r")
     assert got.columns == expected.columns and got.count() == 6
     assert set(got.collect()) == set(expected.collect())
+
+
+def test_a_task_can_write_every_source_without_sorting(spark):
+    prepare_session(spark)
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > len(SOURCES)
