@@ -36,6 +36,14 @@ def test_search_over_a_whole_text_commits_the_same_pieces(texts):
     assert list(pieces._ids(" " + text)) == library.encode(text)
 
 
+def test_a_word_in_use_is_searched_once(monkeypatch):
+    monkeypatch.setattr(sentencepieces, "_MOST_KEPT", 10)
+    pieces, searched = sentencepieces.Pieces(sentencepieces._read(MODEL)), []
+    monkeypatch.setattr(pieces, "_ids", lambda unit, search=pieces._ids: searched.append(unit) or search(unit))
+    pieces.encode(" ".join(f"the word{i}" for i in range(100)))
+    assert searched.count(" the") == 1 and searched.count(" word7") == 1
+
+
 def test_spliced_counts_equal_whole_texts(texts):
     tokenizer = Tokenizer.from_file(WORDS)
     for text in texts:

@@ -13,7 +13,10 @@ up to it are final; they are given out and their part of the lattice is dropped.
 Memory therefore doesn't grow with the text.
 
 Between words the paths always meet, since no piece goes from a letter into a
-following blank. Frequent words are thus looked up instead of searched again.
+following blank. Frequent words are thus looked up instead of searched again. The
+lattice of a new word is followed from its end, so that only places on the way to
+its last piece are looked at; what a beginning of a word ends in is kept, as many
+words begin alike.
 """
 
 from __future__ import annotations
@@ -32,10 +35,10 @@ from tillroll.llm.batches import add_columns
 from tillroll.shipping import ship_package
 
 _BLANK = "▁"  # how a model writes a space
-_LONGEST_KEPT, _MOST_KEPT = 40, 200_000  # of the words looked up
+_LONGEST_KEPT, _MOST_KEPT = 40, 100_000  # of the words looked up, and as many again of those used before them
+_MOST_BEGINNINGS = 200_000
 _MOST_PAIRS = 500_000
 _NEVER = float("-inf")
-_HEAD, _MOST_HEADS = 6, 50_000
 
 
 class Pieces:
@@ -72,8 +75,9 @@ class Pieces:
         # Pairs looked at so far, and whether they agree; '' stands for the text's start.
         self.followers: dict[str, dict[str, bool]] = defaultdict(dict)
         self.pairs = 0
-        self.heads: dict[str, tuple[dict[int, str], dict[int, str]]] = {}  # the lattice over a text's first characters
+        self.last: dict[str, str] = {"": ""}  # the piece that ends a word's beginning; '' for an unknown character
         self.known: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
 
     def _merge(self, text: str) -> list[str]:
         """Merge the characters of a short text, best-ranked neighbours first, the leftmost of equals."""
@@ -102,10 +106,8 @@ class Pieces:
         ids, lengths, followers, short = self.id_of, self.lengths, self.followers, (2, 1)
         last = {0: ""}  # the piece that ends at a place
         joins = {0: ""}  # the same, but '' for an unknown character, with which nothing merges
-        done, check, head = 0, 8 * self.longest, text[:_HEAD]
-        if known := self.heads.get(head):  # many texts begin alike
-            last, joins = known[0].copy(), known[1].copy()
-        for end in range(len(last), len(text) + 1):
+        done, check = 0, 8 * self.longest
+        for end in range(1, len(text) + 1):
             for size in lengths.get(text[end - 3 : end], short) if end > 2 else short:
                 start = end - size
                 if start < done:
@@ -119,10 +121,6 @@ class Pieces:
                         break
             else:
                 last[end], joins[end] = text[end - 1], ""
-            if end == _HEAD and not known:
-                if len(self.heads) >= _MOST_HEADS:
-                    self.heads.clear()
-                self.heads[head] = last.copy(), joins.copy()
             if end >= check:
                 final = self._common_boundary(last, done, end)
                 if final > done:
@@ -151,9 +149,40 @@ class Pieces:
             end -= len(last[end])
         return out[::-1]
 
+    def _last(self, word: str) -> str:
+        """The piece that ends ``word``, by the same lattice as ``search``; '' for an unknown character."""
+        ids, followers, last = self.id_of, self.followers, self.last
+        for size in self.lengths.get(word[-3:], (2, 1)):
+            piece = word[-size:]
+            if piece in ids:
+                start = word[:-size]
+                before = last.get(start)
+                if before is None:
+                    before = self._last(start)
+                agrees = followers[before].get(piece)
+                if agrees or agrees is None and self._agrees(before, piece):
+                    break
+        else:
+            piece = ""
+        if len(last) >= _MOST_BEGINNINGS:
+            last.clear()
+            last[""] = ""
+        last[word] = piece
+        return piece
+
+    def _pieces(self, word: str) -> list[str]:
+        out = []
+        while word:
+            piece = self.last.get(word)
+            if piece is None:
+                piece = self._last(word)
+            out.append(piece or word[-1])
+            word = word[: -len(piece) or -1]
+        return out[::-1]
+
     def _ids(self, unit: str) -> tuple[int, ...]:
         out: list[int] = []
-        for piece in self.search(unit):
+        for piece in self._pieces(unit) if len(unit) <= _LONGEST_KEPT else self.search(unit):
             found = self.id_of.get(piece)
             out += [found] if found is not None else [self.of_byte[x] for x in piece.encode()]
         return tuple(out)
@@ -164,10 +193,11 @@ class Pieces:
         for unit in self.units.findall(" " + text.replace(_BLANK, " ")) if text else ():
             ids = known.get(unit)
             if ids is None:
-                ids = self._ids(unit)
+                ids = self.older.get(unit) or self._ids(unit)
                 if len(unit) <= _LONGEST_KEPT:
-                    if len(known) >= _MOST_KEPT:
-                        known.clear()
+                    if len(known) >= _MOST_KEPT:  # words in use move on, the others are forgotten
+                        self.older, self.known = known, {}
+                        known = self.known
                     known[unit] = ids
             out += ids
         return out
